@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import text as tx
 from tarmac.operators import relational as rel
+from tarmac.operators.near_duplicates import near_duplicate_groups
 from tarmac.session import work_path
 from tarmac.sources.tables import read_table
 
@@ -363,3 +364,12 @@ k AS (SELECT review_id, min(review_id) OVER (PARTITION BY norm) AS first_id, cou
       FROM n WHERE norm <> '')
 SELECT review_id, first_id, n_copies FROM k WHERE n_copies > 1
 """
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Reviews grouped with their near copies: normalised texts whose 3-word
+    shingle sets have Jaccard similarity of at least ``threshold``,
+    transitively, in groups of at least two distinct texts (exact copies of a
+    member join its group).  Columns: review_id, group_id (smallest review_id
+    of the group), n_members, n_texts."""
+    return near_duplicate_groups(_reviews(spark, tables_dir), "review_id", "text", threshold)
