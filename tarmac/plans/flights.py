@@ -7,7 +7,7 @@ airline name, exactly as stored: two ids sharing a name form one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import numeric as num
@@ -322,7 +322,8 @@ def destinations_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DESTINATIONS_BY_AIRLINE_SQL = """
 SELECT airline_id, CAST(len(d) AS BIGINT) AS n_destinations, d AS destinations FROM (
-  SELECT airline_id, list_sort(list_distinct(list(destination) FILTER (WHERE destination IS NOT NULL))) AS d
+  SELECT airline_id,
+         coalesce(list_sort(list_distinct(list(destination) FILTER (WHERE destination IS NOT NULL))), []::VARCHAR[]) AS d
   FROM flights GROUP BY airline_id)
 """
 
@@ -449,21 +450,28 @@ FROM flights f JOIN airlines a ON f.airline_id = a.airline_id
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare revenue per airline_id and departure month, with the running total
-    over the airline's months.  The window runs over the monthly aggregate,
-    which has at most one row per month per airline."""
+    over the airline's months.  A flight without a departure time falls in a
+    NULL month, which sorts after every real month, so its running total is
+    the airline's whole revenue.
+
+    The window runs over the monthly aggregate, which holds at most one row
+    per calendar month per airline however many flights there are, so a
+    window partition never exceeds the calendar span of the data.
+    """
     f = _flights(spark, tables_dir).select(
         "airline_id", F.trunc(F.to_date("departure_time"), "month").alias("month"), "price")
     monthly = f.groupBy("airline_id", "month").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
-    return win.running_sum(monthly, "airline_id", "month", "revenue", "cum_revenue").select(
-        "airline_id", "month", "n_flights", "revenue",
-        F.col("cum_revenue").cast("decimal(20,2)").alias("cum_revenue"))
+    w = (Window.partitionBy("airline_id").orderBy(F.col("month").asc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.select("airline_id", "month", "n_flights", "revenue",
+                          F.sum("revenue").over(w).cast("decimal(20,2)").alias("cum_revenue"))
 
 
 MONTHLY_REVENUE_SQL = """
 SELECT airline_id, month, n_flights, revenue,
-       CAST(sum(revenue) OVER (PARTITION BY airline_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS cum_revenue
+       CAST(sum(revenue) OVER (PARTITION BY airline_id ORDER BY month ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS cum_revenue
 FROM (SELECT airline_id, CAST(date_trunc('month', departure_time) AS DATE) AS month, count(*) AS n_flights,
              CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS revenue
       FROM flights GROUP BY ALL)

@@ -61,8 +61,9 @@ def transposed_grids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TRANSPOSED_GRIDS_SQL = """
 SELECT seat_map_id,
-       list_transform(range(1, coalesce(list_min(list_transform(bag_kg, lambda r: len(r))), 0) + 1),
-                      lambda j: list_transform(bag_kg, lambda r: r[j])) AS transposed
+       CASE WHEN bag_kg IS NOT NULL THEN
+         list_transform(range(1, coalesce(list_min(list_transform(bag_kg, lambda r: coalesce(len(r), 0))), 0) + 1),
+                        lambda j: list_transform(bag_kg, lambda r: r[j])) END AS transposed
 FROM seat_maps
 """
 
@@ -85,7 +86,7 @@ def cabin_load_by_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CABIN_LOAD_BY_FLIGHT_SQL = """
 WITH m AS (SELECT flight_id, coalesce(list_sum(flatten(bag_kg)), 0) AS kg,
-                  len(list_filter(flatten(bag_kg), lambda x: x > 0)) AS occ FROM seat_maps),
+                  coalesce(len(list_filter(flatten(bag_kg), lambda x: x > 0)), 0) AS occ FROM seat_maps),
 l AS (SELECT flight_id, count(*) AS n_maps, CAST(sum(kg) AS BIGINT) AS total_kg, CAST(sum(occ) AS BIGINT) AS occupied
       FROM m GROUP BY flight_id)
 SELECT l.flight_id, f.airline_id, l.n_maps, l.total_kg, l.occupied FROM l LEFT JOIN flights f ON l.flight_id = f.flight_id
