@@ -115,38 +115,16 @@ def most_frequent_char(col: str | Column) -> Column:
     """struct(ch, n): the commonest code point; the earliest first occurrence
     wins a tie.  NULL for NULL or empty text.
 
-    Characters are paired with their positions and sorted, so equal characters
-    form runs ordered by position; one pass over the runs keeps the best.
+    ``array_distinct`` keeps characters in order of first occurrence; each is
+    counted by how much the text shrinks when it is removed (a native string
+    scan), and a strict comparison keeps the earliest of equal counts.
     """
     c = _c(col)
-    chars = F.split(c, "")
-    pairs = F.array_sort(F.transform(chars, lambda x, i: F.struct(x.alias("c"), i.alias("i"))))
-    zero = F.struct(F.lit(None).cast("string").alias("cur"), F.lit(0).alias("cur_n"),
-                    F.lit(0).alias("cur_i"), F.lit(None).cast("string").alias("best"),
-                    F.lit(0).alias("best_n"), F.lit(0).alias("best_i"))
-
-    def better(n, i, best_n, best_i):
-        return (n > best_n) | ((n == best_n) & (i < best_i))
-
-    def step(acc, x):
-        same = acc["cur"].isNotNull() & (acc["cur"] == x["c"])
-        take = acc["cur"].isNotNull() & better(acc["cur_n"], acc["cur_i"], acc["best_n"], acc["best_i"])
-        return F.when(same, F.struct(acc["cur"].alias("cur"), (acc["cur_n"] + 1).alias("cur_n"),
-                                     acc["cur_i"].alias("cur_i"), acc["best"].alias("best"),
-                                     acc["best_n"].alias("best_n"), acc["best_i"].alias("best_i"))
-                      ).otherwise(F.struct(
-                          x["c"].alias("cur"), F.lit(1).alias("cur_n"), x["i"].alias("cur_i"),
-                          F.when(take, acc["cur"]).otherwise(acc["best"]).alias("best"),
-                          F.when(take, acc["cur_n"]).otherwise(acc["best_n"]).alias("best_n"),
-                          F.when(take, acc["cur_i"]).otherwise(acc["best_i"]).alias("best_i")))
-
-    def finish(acc):
-        take = acc["cur"].isNotNull() & better(acc["cur_n"], acc["cur_i"], acc["best_n"], acc["best_i"])
-        return F.struct(F.when(take, acc["cur"]).otherwise(acc["best"]).alias("ch"),
-                        F.when(take, acc["cur_n"]).otherwise(acc["best_n"]).alias("n"))
-
-    result = F.aggregate(pairs, zero, step, finish)
-    return F.when(F.length(c) > 0, result)
+    chars = F.array_distinct(F.split(c, ""))
+    counts = F.transform(chars, lambda x: F.struct(
+        x.alias("ch"), (F.length(c) - F.length(F.replace(c, x, F.lit("")))).cast("int").alias("n")))
+    best = F.aggregate(counts, F.get(counts, 0), lambda acc, x: F.when(x["n"] > acc["n"], x).otherwise(acc))
+    return F.when(F.length(c) > 0, best)
 
 
 def extreme_word(col: str | Column, longest: bool) -> Column:

@@ -4,8 +4,13 @@
    word shingles (``shingle_words`` consecutive words; a shorter text is one
    shingle).  Exact copies are collapsed first, so the rest of the job works
    on distinct texts.
-2. A MinHash signature of ``bands * rows`` values is computed inside each
-   row: value i is the minimum of ``xxhash64(i, shingle)`` over the shingles.
+2. A MinHash signature of ``bands * rows`` values: each shingle is hashed
+   once to ``h`` below the prime ``2^31 - 1``, and value i is the minimum of
+   ``(a_i * h + b_i) mod (2^31 - 1)`` over the text's shingles.  Shingles are
+   exploded into rows and the minima are one grouped aggregation, so the
+   hashing runs in generated code; rows of one text leave ``explode``
+   together, so the map-side partial aggregate already reduces them to one
+   signature row per text before the shuffle.
 3. Signatures are cut into bands; texts whose band values agree share a
    bucket.  Each bucket links its members to the bucket's smallest member
    only, so a bucket of n texts yields n - 1 candidate edges, never n^2
@@ -19,6 +24,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +35,39 @@ from tarmac.session import checkpoint_dir
 
 def word_shingles(norm: Column, k: int) -> Column:
     """Distinct k-word shingles of a space-separated text; the whole text when
-    it has fewer than k words."""
+    it has fewer than k words.
+
+    The k shifted copies of the word array are zipped once, so each shingle
+    is built from its zipped record; the lambda never re-splits the text.
+    """
     ws = F.split(norm, " ")
     n = F.size(ws)
-    grams = F.transform(F.slice(ws, 1, F.greatest(n - (k - 1), F.lit(1))),
-                        lambda _, i: F.array_join(F.slice(ws, i + 1, k), " "))
+    shifted = F.arrays_zip(*[F.slice(ws, j + 1, F.greatest(n - j, F.lit(1))).alias(f"w{j}") for j in range(k)])
+    windows = F.slice(shifted, 1, F.greatest(n - (k - 1), F.lit(1)))
+    grams = F.transform(windows, lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(k)]))
     return F.array_distinct(F.when(n >= k, grams).otherwise(F.array(norm)))
 
 
-def minhash(shingles: Column, n_hashes: int) -> Column:
-    """MinHash signature: for each i, the minimum of xxhash64(i, shingle)."""
-    return F.array(*[F.array_min(F.transform(shingles, lambda s, i=i: F.xxhash64(F.lit(i), s)))
-                     for i in range(n_hashes)])
+# Modulus of the MinHash permutations: the Mersenne prime 2^31 - 1, so that
+# a * h + b (a, b, h below it) never overflows a 64-bit integer.
+HASH_PRIME = (1 << 31) - 1
+
+
+def permutation_coefficients(n_hashes: int, seed: int = 7) -> list[tuple[int, int]]:
+    """``n_hashes`` pairs (a, b) with 1 <= a < p and 0 <= b < p, from a seed."""
+    rng = random.Random(seed)
+    return [(rng.randrange(1, HASH_PRIME), rng.randrange(0, HASH_PRIME)) for _ in range(n_hashes)]
+
+
+def minhash_signatures(shingled: DataFrame, id_col: str, shingles_col: str, n_hashes: int,
+                       seed: int = 7) -> DataFrame:
+    """(id, sig): per row, the MinHash signature of its shingle array."""
+    flat = shingled.select(id_col, F.explode(shingles_col).alias("_s")).select(
+        id_col, F.pmod(F.xxhash64("_s"), F.lit(HASH_PRIME)).alias("_h"))
+    mins = [F.min(F.pmod(F.lit(a) * F.col("_h") + F.lit(b), F.lit(HASH_PRIME))).alias(f"_m{i}")
+            for i, (a, b) in enumerate(permutation_coefficients(n_hashes, seed))]
+    return flat.groupBy(id_col).agg(*mins).select(
+        id_col, F.array(*[F.col(f"_m{i}") for i in range(n_hashes)]).alias("sig"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -52,21 +80,25 @@ def connected_components(edges: DataFrame, max_rounds: int = 50, checkpoint_ever
 
     ``edges`` has columns ``src`` and ``dst``.  Each round gives every node the
     smallest label among itself and its neighbours; it stops when no label
-    changes.
+    changes.  Each round's labels are persisted (recomputable from lineage if
+    an executor is lost) so the next round does not recompute them, and every
+    ``checkpoint_every`` rounds they are checkpointed to the shared folder to
+    cut the lineage.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    checkpoint_dir(edges.sparkSession)
+    both = both.checkpoint(eager=True)
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
         "src", "node")
-    labels = labels.withColumn("label", F.least("label", "node"))
-    checkpoint_dir(edges.sparkSession)
+    labels = labels.withColumn("label", F.least("label", "node")).persist()
     for round_no in range(1, max_rounds + 1):
         pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         nxt = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
+        nxt = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt.persist()
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = nxt
         if changed == 0:
             break
@@ -85,10 +117,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
         F.col("norm").isNotNull() & (F.col("norm") != ""))
     keyed = norm.select("id", F.sha2("norm", 256).alias("digest"), "norm")
     texts = keyed.groupBy("digest").agg(F.min("id").alias("tid"), F.first("norm").alias("norm"))
-    sigs = texts.select("tid", word_shingles(F.col("norm"), shingle_words).alias("sh"))
-    sigs = sigs.withColumn("sig", minhash(F.col("sh"), bands * rows))
-    checkpoint_dir(sigs.sparkSession)
-    sigs = sigs.checkpoint(eager=True)
+    shingled = texts.select("tid", word_shingles(F.col("norm"), shingle_words).alias("sh"))
+    checkpoint_dir(shingled.sparkSession)
+    shingled = shingled.checkpoint(eager=True)
+    sigs = minhash_signatures(shingled, "tid", "sh", bands * rows).join(shingled, "tid")
 
     band_rows = sigs.select("tid", F.posexplode(F.array(*[
         F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))

@@ -34,6 +34,19 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's cores) when its scan yields fewer.
+
+    A file stored as one Parquet row group is read by a single task; heavy
+    per-row work on it would then run on one core.  A scan that already has
+    enough partitions, as on a cluster reading many files, is left alone, so
+    no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
                    max_rows: int = BROADCAST_ROW_BOUND) -> DataFrame:
     """Many-to-one equi-join of a fact table to a dimension.

@@ -21,8 +21,12 @@ from tarmac.sources.tables import read_table
 _WS = r"[\s\p{Z}\x{0b}\x{85}]"
 
 
-def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "reviews")
+def _reviews(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The reviews table.  With ``spread``, rows are spread over the cluster's
+    cores when the files give fewer scan tasks; the CPU-heavy per-review jobs
+    ask for it, the light ones do not pay for the extra exchange."""
+    df = read_table(spark, tables_dir, "reviews")
+    return rel.spread(df) if spread else df
 
 
 # ---------------------------------------------------------------- cleaning
@@ -70,7 +74,7 @@ FROM reviews
 
 def case_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased text, and title case restarting at every letter run."""
-    return _reviews(spark, tables_dir).select(
+    return _reviews(spark, tables_dir, spread=True).select(
         "review_id", F.lower("text").alias("lower_text"), tx.title_case("text").alias("title_text"))
 
 
@@ -221,7 +225,7 @@ WHERE ch <> '' GROUP BY lang, ch
 def commonest_char(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per non-empty review, its commonest code point; the earliest first
     occurrence wins a tie.  Computed inside each row, no shuffle."""
-    r = _reviews(spark, tables_dir).where(F.length("text") > 0)
+    r = _reviews(spark, tables_dir, spread=True).where(F.length("text") > 0)
     best = tx.most_frequent_char("text")
     return r.select("review_id", best["ch"].alias("ch"), best["n"].alias("n"))
 
@@ -372,4 +376,4 @@ def near_copy_groups(spark: SparkSession, tables_dir: str, threshold: float = 0.
     transitively, in groups of at least two distinct texts (exact copies of a
     member join its group).  Columns: review_id, group_id (smallest review_id
     of the group), n_members, n_texts."""
-    return near_duplicate_groups(_reviews(spark, tables_dir), "review_id", "text", threshold)
+    return near_duplicate_groups(_reviews(spark, tables_dir, spread=True), "review_id", "text", threshold)

@@ -1,13 +1,19 @@
 """The daily city temperature summary kept current from the observation feed.
 
-The feed is read as a stream with the declared schema.  Re-sent observations
-are dropped by obs_id with streaming deduplication; every observation counts
-however late it arrives, so the deduplication state is not bounded by a
-watermark (use the RocksDB state store provider for large state).  The
-(city, day) summary is a streaming aggregation in update mode; each epoch's
-changed rows are written to ``results/epoch=<id>`` with overwrite, so a
-replayed epoch after a restart rewrites the same folder.  ``current`` reads
-the latest row per (city, day).
+The feed is read as a stream with the declared schema, in arrival
+(``received_at``) order.  An observation reaches the feed at most
+``max_lateness_days`` after it was made.  The event time is the start of the
+observation's calendar day (the zone-free day cast to a timestamp, one value
+per day whatever the session time zone), with a watermark one day longer than
+the lateness bound: the watermark never passes a day that can still receive
+rows, so no row is dropped, and state stays bounded.  Re-sent observations
+repeat their whole row, so streaming deduplication on (obs_id, day) drops
+them and forgets an id once the watermark passes its day.  The summary
+groups by the day and the normalised city, so a day's aggregation state is
+evicted once the watermark passes it.  Each epoch's changed rows are
+written to ``results/epoch=<id>`` with overwrite, so a replayed epoch after a
+restart rewrites the same folder; ``current`` reads the latest row per
+(city, day).
 """
 
 from __future__ import annotations
@@ -18,20 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.plans.weather import observation_keys
+from tarmac.functions import text as tx
+from tarmac.plans.weather import temp_celsius
 from tarmac.sources.tables import AIRPORT_WEATHER
 
+# Longest delay, in days, between making an observation and receiving it.
+MAX_LATENESS_DAYS = 3
+
 SUMMARY_COLUMNS = ["city_key", "day", "n_obs", "n_temp", "mean_c", "min_c", "max_c"]
 
 
 def start(spark: SparkSession, landing_dir: str, work_dir: str, available_now: bool = True,
-          max_files_per_trigger: int = 1) -> StreamingQuery:
+          max_files_per_trigger: int = 1, max_lateness_days: int = MAX_LATENESS_DAYS) -> StreamingQuery:
     raw = (spark.readStream.schema(AIRPORT_WEATHER).option("maxFilesPerTrigger", max_files_per_trigger)
            .parquet(landing_dir))
-    unique = raw.dropDuplicates(["obs_id"])
-    summary = observation_keys(unique).groupBy("city_key", "day").agg(
+    day = F.to_date("observed_at")
+    obs = raw.select("obs_id", day.cast("timestamp").alias("day_start"), day.alias("day"),
+                     F.lower(tx.trim_ws("city")).alias("city_key"), temp_celsius().alias("temp_c"))
+    unique = (obs.withWatermark("day_start", f"{max_lateness_days + 1} days")
+              .dropDuplicates(["obs_id", "day_start"]))
+    summary = unique.groupBy("day_start", "day", "city_key").agg(
         F.count(F.lit(1)).alias("n_obs"), F.count("temp_c").alias("n_temp"), F.avg("temp_c").alias("mean_c"),
-        F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"))
+        F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c")).select(*SUMMARY_COLUMNS)
     results = os.path.join(work_dir, "results")
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
