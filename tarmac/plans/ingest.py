@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,10 +132,15 @@ def _ledger_path(store_path: str) -> str:
 
 
 def applied_batches(spark: SparkSession, store_path: str) -> DataFrame | None:
-    path = _ledger_path(store_path)
-    if not os.path.exists(path.removeprefix("file:")):
-        return None
-    return spark.read.parquet(path)
+    """The batch ids already applied to the store, or None before the first
+    run.  The ledger is read through Spark, so the store may live on any file
+    system the cluster can reach."""
+    try:
+        return spark.read.schema("batch_id bigint").parquet(_ledger_path(store_path))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
 
 
 def label_feed(classified: DataFrame, existing_ids: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -10,11 +11,22 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "tarmac-tests", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="tarmac-tests-")
+    session = build_session("local[8]", "tarmac-tests", shuffle_partitions=8, extra={
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    })
     yield session
     session.stop()
 
 
+@pytest.fixture()
+def scratch():
+    """A fresh folder for tables a test writes."""
+    return tempfile.mkdtemp(prefix="tarmac-test-")
+
+
 @pytest.fixture(scope="session")
 def tables():
     return os.path.join(DATA_ROOT, "sf0.01")
