@@ -651,3 +651,79 @@ SELECT airline_id,
        array_to_string(list_reverse(regexp_extract_all(airline_name, '[^\s\p{Z}\x0b\x85]+')), ' ') AS reversed_words
 FROM airlines
 """
+
+
+# ---------------------------------------------------------------- operations reports
+def _country_key(col: str):
+    return F.upper(tx.trim_ws(col))
+
+
+def country_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline country (trimmed, upper-cased; NULL is one group): how many
+    airlines fly, how many flights they have and their exact mean price.
+    Flights whose airline is unknown drop out.  The catalog is joined after a
+    size check and the summary is one map-side-combined aggregation."""
+    f = _flights(spark, tables_dir).select("airline_id", "price")
+    a = _airlines(spark, tables_dir).select("airline_id", _country_key("country").alias("country"))
+    j = rel.join_dimension(f, a, "airline_id")
+    return j.groupBy("country").agg(
+        F.count_distinct("airline_id").alias("n_airlines"), F.count(F.lit(1)).alias("n_flights"),
+        num.exact_mean("price").alias("avg_price"))
+
+
+COUNTRY_PRICE_SUMMARY_SQL = r"""
+SELECT upper(regexp_replace(a.country, '^[\s\p{Z}\x0b\x85]+|[\s\p{Z}\x0b\x85]+$', '', 'g')) AS country,
+       count(DISTINCT f.airline_id) AS n_airlines, count(*) AS n_flights,
+       sum(f.price)::DOUBLE / count(f.price) AS avg_price
+FROM flights f JOIN airlines a ON f.airline_id = a.airline_id
+GROUP BY 1
+"""
+
+
+def route_airline_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised route and airline_id (NULL is one airline group): the
+    airline's flights on the route and their percentage of all the route's
+    flights.  Rows with a NULL city are skipped.
+
+    The counts are a map-side-combined aggregation; the route total is a
+    window over those counts, whose partitions hold one row per airline
+    flying the route (bounded by the catalog's size), so a route holding a
+    third of all flights never lands on one task."""
+    f = (_flights(spark, tables_dir)
+         .where(F.col("source").isNotNull() & F.col("destination").isNotNull())
+         .select(_route_key("source").alias("source"), _route_key("destination").alias("destination"),
+                 "airline_id"))
+    per_airline = f.groupBy("source", "destination", "airline_id").agg(F.count(F.lit(1)).alias("n_flights"))
+    route_total = F.sum("n_flights").over(Window.partitionBy("source", "destination"))
+    return per_airline.select("source", "destination", "airline_id", "n_flights",
+                              (F.col("n_flights") * F.lit(100.0) / route_total).alias("pct_of_route"))
+
+
+ROUTE_AIRLINE_SHARE_SQL = r"""
+WITH r AS (
+  SELECT lower(regexp_replace(source, '^[\s\p{Z}\x0b\x85]+|[\s\p{Z}\x0b\x85]+$', '', 'g')) AS source,
+         lower(regexp_replace(destination, '^[\s\p{Z}\x0b\x85]+|[\s\p{Z}\x0b\x85]+$', '', 'g')) AS destination,
+         airline_id
+  FROM flights WHERE source IS NOT NULL AND destination IS NOT NULL)
+SELECT source, destination, airline_id, count(*) AS n_flights,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY source, destination) AS pct_of_route
+FROM r GROUP BY source, destination, airline_id
+"""
+
+
+def hourly_departure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of departure (0-23; NULL for a missing time): flights, priced
+    flights, exact mean price and the hour's percentage of all flights."""
+    f = _flights(spark, tables_dir).select(F.hour("departure_time").alias("dep_hour"), "price")
+    hours = f.groupBy("dep_hour").agg(F.count(F.lit(1)).alias("n_flights"), F.count("price").alias("n_priced"),
+                                      num.exact_mean("price").alias("avg_price"))
+    total = hours.select(F.sum("n_flights")).scalar()
+    return hours.withColumn("pct_of_flights", F.col("n_flights") * F.lit(100.0) / total)
+
+
+HOURLY_DEPARTURE_PROFILE_SQL = """
+SELECT hour(departure_time) AS dep_hour, count(*) AS n_flights, count(price) AS n_priced,
+       sum(price)::DOUBLE / count(price) AS avg_price,
+       count(*) * 100.0 / (SELECT count(*) FROM flights) AS pct_of_flights
+FROM flights GROUP BY 1
+"""

@@ -49,6 +49,9 @@ PAIRS = {
     "flight_measures": (flights.flight_measures, flights.FLIGHT_MEASURES_SQL),
     "fare_interest": (flights.fare_interest, flights.FARE_INTEREST_SQL),
     "route_fare_board": (flights.route_fare_board, flights.ROUTE_FARE_BOARD_SQL),
+    "country_price_summary": (flights.country_price_summary, flights.COUNTRY_PRICE_SUMMARY_SQL),
+    "route_airline_share": (flights.route_airline_share, flights.ROUTE_AIRLINE_SHARE_SQL),
+    "hourly_departure_profile": (flights.hourly_departure_profile, flights.HOURLY_DEPARTURE_PROFILE_SQL),
     "name_prefix_and_mask": (flights.name_prefix_and_mask, flights.NAME_PREFIX_AND_MASK_SQL),
     "reversed_names": (flights.reversed_names, flights.REVERSED_NAMES_SQL),
     "review_text_profile": (reviews.review_text_profile, reviews.REVIEW_TEXT_PROFILE_SQL),
