@@ -1,13 +1,18 @@
 """Near-duplicate grouping of texts with MinHash and locality-sensitive hashing.
 
-1. Each text is normalised (whitespace collapsed, lower-cased) and cut into
-   word shingles (``shingle_words`` consecutive words; a shorter text is one
-   shingle).  Exact copies are collapsed first, so the rest of the job works
-   on distinct texts.
-2. A MinHash signature of ``bands * rows`` values: each shingle is hashed
-   once to ``h`` below the prime ``2^31 - 1``, and value i is the minimum of
-   ``(a_i * h + b_i) mod (2^31 - 1)`` over the text's shingles.  Shingles are
-   exploded into rows and the minima are one grouped aggregation, so the
+Text never leaves the task that reads it: each document is normalised
+(whitespace collapsed, lower-cased), digested and cut into word shingles in
+its scan task, and only digests, ids, signatures and the shingle hashes of
+candidate pairs cross the network.
+
+1. Each document's ``shingle_words``-word shingles (a shorter text is one
+   shingle) are hashed to 64 bits; its SHA-256 digest identifies exact
+   copies, and only the smallest id per digest takes part in steps 2 to 5.
+   These per-document rows are checkpointed once and reused.
+2. A MinHash signature of ``bands * rows`` values: each shingle hash is
+   reduced below the prime ``2^31 - 1`` to ``h``, and value i is the minimum
+   of ``(a_i * h + b_i) mod (2^31 - 1)`` over the text's shingles.  Shingles
+   are exploded into rows and the minima are one grouped aggregation, so the
    hashing runs in generated code; rows of one text leave ``explode``
    together, so the map-side partial aggregate already reduces them to one
    signature row per text before the shuffle.
@@ -16,7 +21,8 @@
    only, so a bucket of n texts yields n - 1 candidate edges, never n^2
    pairs, and the per-bucket minimum is a map-side-combined aggregate.
 4. Each candidate edge is verified with the exact Jaccard similarity of the
-   two shingle sets.
+   two shingle-hash sets, fetched for the candidates' ids only (a broadcast
+   filter in the scan task when the id list has a checked bound).
 5. Groups are the connected components of verified edges, found by
    iterative minimum-label propagation; every few rounds the labels are
    checkpointed to cut the lineage.
@@ -30,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import text as tx
+from tarmac.operators.relational import join_dimension
 from tarmac.session import checkpoint_dir
 
 
@@ -59,11 +66,16 @@ def permutation_coefficients(n_hashes: int, seed: int = 7) -> list[tuple[int, in
     return [(rng.randrange(1, HASH_PRIME), rng.randrange(0, HASH_PRIME)) for _ in range(n_hashes)]
 
 
-def minhash_signatures(shingled: DataFrame, id_col: str, shingles_col: str, n_hashes: int,
+def shingle_hashes(norm: Column, k: int) -> Column:
+    """Distinct 64-bit hashes of a text's k-word shingles."""
+    return F.array_distinct(F.transform(word_shingles(norm, k), lambda s: F.xxhash64(s)))
+
+
+def minhash_signatures(shingled: DataFrame, id_col: str, hashes_col: str, n_hashes: int,
                        seed: int = 7) -> DataFrame:
-    """(id, sig): per row, the MinHash signature of its shingle array."""
-    flat = shingled.select(id_col, F.explode(shingles_col).alias("_s")).select(
-        id_col, F.pmod(F.xxhash64("_s"), F.lit(HASH_PRIME)).alias("_h"))
+    """(id, sig): per row, the MinHash signature of its shingle-hash array."""
+    flat = shingled.select(id_col, F.explode(hashes_col).alias("_s")).select(
+        id_col, F.pmod(F.col("_s"), F.lit(HASH_PRIME)).alias("_h"))
     mins = [F.min(F.pmod(F.lit(a) * F.col("_h") + F.lit(b), F.lit(HASH_PRIME))).alias(f"_m{i}")
             for i, (a, b) in enumerate(permutation_coefficients(n_hashes, seed))]
     return flat.groupBy(id_col).agg(*mins).select(
@@ -115,25 +127,32 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
     """
     norm = docs.select(F.col(id_col).alias("id"), tx.normalize_for_match(text_col).alias("norm")).where(
         F.col("norm").isNotNull() & (F.col("norm") != ""))
-    keyed = norm.select("id", F.sha2("norm", 256).alias("digest"), "norm")
-    texts = keyed.groupBy("digest").agg(F.min("id").alias("tid"), F.first("norm").alias("norm"))
-    shingled = texts.select("tid", word_shingles(F.col("norm"), shingle_words).alias("sh"))
-    checkpoint_dir(shingled.sparkSession)
-    shingled = shingled.checkpoint(eager=True)
-    sigs = minhash_signatures(shingled, "tid", "sh", bands * rows).join(shingled, "tid")
-
-    band_rows = sigs.select("tid", F.posexplode(F.array(*[
+    keyed = norm.select("id", F.sha2("norm", 256).alias("digest"),
+                        shingle_hashes(F.col("norm"), shingle_words).alias("sh"))
+    # Four steps read these rows; materialising them once (no shuffle) saves
+    # re-running the normalisation and shingling for each.
+    checkpoint_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
+    heads = keyed.groupBy("digest").agg(F.min("id").alias("tid"))
+    sigs = minhash_signatures(keyed.select("id", "sh"), "id", "sh", bands * rows).join(
+        heads.select(F.col("tid").alias("id")), "id", "left_semi")
+
+    band_rows = sigs.select(F.col("id").alias("tid"), F.posexplode(F.array(*[
         F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    heads = band_rows.groupBy("band", "bucket").agg(F.min("tid").alias("head"), F.count(F.lit(1)).alias("n"))
-    cand = (band_rows.join(heads.where(F.col("n") > 1), ["band", "bucket"])
+    bucket_heads = band_rows.groupBy("band", "bucket").agg(F.min("tid").alias("head"),
+                                                           F.count(F.lit(1)).alias("n"))
+    cand = (band_rows.join(bucket_heads.where(F.col("n") > 1), ["band", "bucket"])
             .where(F.col("tid") != F.col("head")).select(F.col("tid").alias("src"), F.col("head").alias("dst"))
             .distinct())
-    a = sigs.select(F.col("tid").alias("src"), F.col("sh").alias("sh_a"))
-    b = sigs.select(F.col("tid").alias("dst"), F.col("sh").alias("sh_b"))
+    cand = cand.checkpoint(eager=True)
+    ends = cand.select(F.col("src").alias("id")).union(cand.select(F.col("dst").alias("id"))).distinct()
+    sets = join_dimension(keyed.select("id", "sh"), ends, "id", how="left_semi").checkpoint(eager=True)
+    a = sets.select(F.col("id").alias("src"), F.col("sh").alias("sh_a"))
+    b = sets.select(F.col("id").alias("dst"), F.col("sh").alias("sh_b"))
     edges = cand.join(a, "src").join(b, "dst").where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select(
         "src", "dst")
     comps = connected_components(edges)
-    members = keyed.join(texts.select("digest", "tid"), "digest").join(
+    members = keyed.select("id", "digest").join(heads, "digest").join(
         comps.withColumnRenamed("node", "tid"), "tid")
     groups = members.groupBy("label").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("n_members"),
                                           F.countDistinct("digest").alias("n_texts"))
