@@ -21,17 +21,47 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import exact_mean
 
-# Dimension tables at or below this many rows are broadcast to every task.
+# A side is broadcast to every task only when it has at most this many rows
+# and its measured size is at most this many bytes.
 BROADCAST_ROW_BOUND = 1_000_000
+BROADCAST_BYTE_BOUND = 64 * 1024 * 1024
+# Bytes counted for each value of a fixed-width column (numbers, dates, times).
+FIXED_VALUE_BYTES = 16
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """(rows, bytes) of ``df``, reading at most ``max_rows + 1`` rows.
+
+    Text and binary values count their bytes, nested values the bytes of
+    their JSON form, fixed-width values ``FIXED_VALUE_BYTES`` each; one
+    aggregation over the limited rows measures all of them.
+    """
+    sizes = []
+    fixed = 0
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        c = F.col(f"`{field.name}`")
+        if name in ("string", "binary"):
+            sizes.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)))
+        elif name in ("array", "map", "struct"):
+            sizes.append(F.coalesce(F.sum(F.octet_length(F.to_json(c))), F.lit(0)))
+        else:
+            fixed += FIXED_VALUE_BYTES
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)), *sizes).first()
+    n_rows = row[0]
+    return n_rows, n_rows * fixed + sum(int(v) for v in row[1:])
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND,
+                   max_bytes: int = BROADCAST_BYTE_BOUND) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and at most
+    ``max_bytes`` of measured data (reads at most max_rows + 1 rows)."""
+    n_rows, n_bytes = measured_size(df, max_rows)
+    return n_rows <= max_rows and n_bytes <= max_bytes
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -51,8 +81,9 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how
                    max_rows: int = BROADCAST_ROW_BOUND) -> DataFrame:
     """Many-to-one equi-join of a fact table to a dimension.
 
-    The dimension is broadcast only when its checked size is within
-    ``max_rows``; otherwise the planner picks the strategy.
+    The dimension is broadcast only when its measured size is within
+    ``max_rows`` rows and ``BROADCAST_BYTE_BOUND`` bytes; otherwise the
+    planner picks the strategy (sort-merge, with adaptive skew splitting).
     """
     side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
     return fact.join(side, on=_cols(on), how=how)
