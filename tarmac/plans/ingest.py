@@ -22,7 +22,7 @@ from tarmac.operators import windows as win
 from tarmac.session import checkpoint_dir, work_path
 from tarmac.sources import feed as fd
 from tarmac.sources import store as st
-from tarmac.sources.tables import DECLARED_WIDTHS, FLIGHT_INSERTS, read_table
+from tarmac.sources.tables import DECLARED_WIDTHS, FLIGHT_INSERTS, FLIGHTS, append_rows, read_table
 
 COPY_KEYS = ["source", "destination", "departure_time"]
 RAW_COLUMNS = [f.name for f in FLIGHT_INSERTS.fields]
@@ -126,6 +126,16 @@ UNION SELECT airline_id, 'wide_country' FROM airlines WHERE length(country) > 50
 """
 
 
+# ---------------------------------------------------------------- plain appends
+def append_flight_batches(spark: SparkSession, batches: list[DataFrame], path: str) -> DataFrame:
+    """Append each batch, in order, to the flights table stored at ``path``
+    (coerced to the declared schema, duplicates kept) and return the stored
+    table read back with that schema."""
+    for batch in batches:
+        append_rows(batch, path, FLIGHTS)
+    return spark.read.schema(FLIGHTS).parquet(path)
+
+
 # ---------------------------------------------------------------- batch ingest
 def _ledger_path(store_path: str) -> str:
     return store_path.rstrip("/") + "_ledger"

@@ -95,3 +95,18 @@ def test_upsert_latest_valid_version_wins(spark, setup):
     assert str(merged[304]["price"]) in {"300.00", "350.00"}
     rerun = as_dict(ingest.upsert_batches(spark, feed, store, airline_ids, quarantine))
     assert rerun == merged
+
+
+def test_append_batches_keeps_every_row(spark, scratch):
+    rows = [(1, 1, "a", "b", dt.datetime(2026, 1, 1, 10), None, "10.50"),
+            (2, None, None, "b", None, dt.datetime(2026, 1, 1, 12), None),
+            (1, 1, "a", "b", dt.datetime(2026, 1, 1, 10), None, "10.50")]
+    df = spark.createDataFrame(rows, "flight_id long, airline_id long, source string, destination string, "
+                                     "departure_time timestamp_ntz, arrival_time timestamp_ntz, price string")
+    first, second = df.where("flight_id = 2"), df
+    stored = ingest.append_flight_batches(spark, [first, second], os.path.join(scratch, "appended"))
+    assert stored.dtypes[-1] == ("price", "decimal(10,2)")
+
+    def typed(batch):
+        return [tuple(r) for r in batch.withColumn("price", F.col("price").cast("decimal(10,2)")).collect()]
+    assert sorted((tuple(r) for r in stored.collect()), key=repr) == sorted(typed(first) + typed(second), key=repr)
