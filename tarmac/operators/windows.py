@@ -39,7 +39,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def _join_back(df: DataFrame, table: DataFrame, cols: Sequence[str], new_cols: Sequence[str]) -> DataFrame:
+def join_back(df: DataFrame, table: DataFrame, cols: Sequence[str], new_cols: Sequence[str]) -> DataFrame:
     """Attach ``new_cols`` of ``table`` to ``df`` by null-safe equality on ``cols``."""
     renamed = table.select(*[F.col(c).alias(f"_k_{c}") for c in cols], *new_cols)
     cond = None
@@ -58,7 +58,7 @@ def rank_desc(df: DataFrame, keys: str | Sequence[str], value: str, out: str = "
     w = (Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.withColumn(out, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
-    return _join_back(df, ranks, keys + [value], [out])
+    return join_back(df, ranks, keys + [value], [out])
 
 
 def running_sum(df: DataFrame, keys: str | Sequence[str], order: str, value: str,
@@ -72,7 +72,7 @@ def running_sum(df: DataFrame, keys: str | Sequence[str], order: str, value: str
     w = (Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = sums.withColumn(out, F.when(F.col(order).isNotNull(), F.sum("_s").over(w)))
-    return _join_back(df, totals, keys + [order], [out])
+    return join_back(df, totals, keys + [order], [out])
 
 
 def group_number_desc(df: DataFrame, keys: str | Sequence[str], order: str, out: str = "rnk",
@@ -87,7 +87,7 @@ def group_number_desc(df: DataFrame, keys: str | Sequence[str], order: str, out:
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0)))
     w_row = Window.partitionBy(*keys, "_r").orderBy(F.col(order).desc())
     local = ranged.withColumn("_local", F.row_number().over(w_row))
-    out_df = _join_back(local, offsets, keys + ["_r"], ["_off"])
+    out_df = join_back(local, offsets, keys + ["_r"], ["_off"])
     return out_df.withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop("_r", "_off", "_local")
 
 
@@ -108,14 +108,14 @@ def surplus_copies_keep_min(df: DataFrame, keys: Sequence[str], id_col: str) ->
     """Rows of each copy set (equal ``keys``, NULL equal to NULL) other than the
     one with the smallest ``id_col``."""
     firsts = df.groupBy(*keys).agg(F.min(id_col).alias("_first"))
-    joined = _join_back(df, firsts, list(keys), ["_first"])
+    joined = join_back(df, firsts, list(keys), ["_first"])
     return joined.where(F.col(id_col) != F.col("_first")).drop("_first")
 
 
 def keep_min_per_copy_set(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """The complement: one row per copy set, the one with the smallest id."""
     firsts = df.groupBy(*keys).agg(F.min(id_col).alias("_first"))
-    joined = _join_back(df, firsts, list(keys), ["_first"])
+    joined = join_back(df, firsts, list(keys), ["_first"])
     return joined.where(F.col(id_col) == F.col("_first")).drop("_first")
 
 
@@ -160,5 +160,5 @@ def running_product(df: DataFrame, keys: str | Sequence[str], ts: str, tiebreak:
     w_row = (Window.partitionBy(*keys, "_r").orderBy(F.col(ts), F.col(tiebreak))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.product("_f").over(w_row))
-    joined = _join_back(local, offsets, keys + ["_r"], ["_off"])
+    joined = join_back(local, offsets, keys + ["_r"], ["_off"])
     return joined.withColumn(out, F.col("_off") * F.col("_local")).drop("_f", "_r", "_off", "_local")

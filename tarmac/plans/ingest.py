@@ -249,7 +249,7 @@ def dedupe_schedules(flights: DataFrame, out_path: str) -> DataFrame:
     ``copy_status=kept`` and ``copy_status=removed``.  Returns the cleaned
     table."""
     firsts = flights.groupBy(*COPY_KEYS).agg(F.min("flight_id").alias("_first"))
-    joined = win._join_back(flights, firsts, COPY_KEYS, ["_first"])
+    joined = win.join_back(flights, firsts, COPY_KEYS, ["_first"])
     status = F.when(F.col("flight_id") == F.col("_first"), F.lit("kept")).otherwise(F.lit("removed"))
     joined.withColumn("copy_status", status).drop("_first").write.mode("overwrite").partitionBy(
         "copy_status").parquet(out_path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import arrays as arr
 from tarmac.functions import maps as mp
 
+# Tag values, grids and fee maps below are made up for the test.
 ALPHABET = ["bag", "meal", "wifi", "seat", "lounge", "xl", None]
 
 

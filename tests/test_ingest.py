@@ -98,6 +98,7 @@ def test_upsert_latest_valid_version_wins(spark, setup):
 
 
 def test_append_batches_keeps_every_row(spark, scratch):
+    # Flight rows made up for the test, one of them repeated.
     rows = [(1, 1, "a", "b", dt.datetime(2026, 1, 1, 10), None, "10.50"),
             (2, None, None, "b", None, dt.datetime(2026, 1, 1, 12), None),
             (1, 1, "a", "b", dt.datetime(2026, 1, 1, 10), None, "10.50")]

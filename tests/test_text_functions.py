@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import text as tx
 
+# Review-like texts made up for the test.
 SAMPLES = [
     None,
     "",
@@ -26,7 +27,6 @@ SAMPLES = [
     " em space nbsp　ideographic",
 ]
 
-WS = re.compile(r"\s+")
 
 
 def words(s):
