@@ -17,9 +17,10 @@ candidate pairs cross the network.
    together, so the map-side partial aggregate already reduces them to one
    signature row per text before the shuffle.
 3. Signatures are cut into bands; texts whose band values agree share a
-   bucket.  Each bucket links its members to the bucket's smallest member
-   only, so a bucket of n texts yields n - 1 candidate edges, never n^2
-   pairs, and the per-bucket minimum is a map-side-combined aggregate.
+   bucket.  Each bucket links its members to its two anchors, the smallest
+   and the largest member, so a bucket of n texts yields at most 2(n - 1)
+   candidate edges, never n^2 pairs, and the anchors are a map-side-combined
+   aggregate.
 4. Each candidate edge is verified with the exact Jaccard similarity of the
    two shingle-hash sets, fetched for the candidates' ids only (a broadcast
    filter in the scan task when the id list has a checked bound).
@@ -139,11 +140,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
 
     band_rows = sigs.select(F.col("id").alias("tid"), F.posexplode(F.array(*[
         F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    bucket_heads = band_rows.groupBy("band", "bucket").agg(F.min("tid").alias("head"),
-                                                           F.count(F.lit(1)).alias("n"))
-    cand = (band_rows.join(bucket_heads.where(F.col("n") > 1), ["band", "bucket"])
-            .where(F.col("tid") != F.col("head")).select(F.col("tid").alias("src"), F.col("head").alias("dst"))
-            .distinct())
+    anchors = band_rows.groupBy("band", "bucket").agg(F.min("tid").alias("first"), F.max("tid").alias("last"),
+                                                      F.count(F.lit(1)).alias("n"))
+    linked = band_rows.join(anchors.where(F.col("n") > 1), ["band", "bucket"]).select(
+        "tid", F.explode(F.array("first", "last")).alias("anchor"))
+    cand = (linked.where(F.col("tid") != F.col("anchor"))
+            .select(F.col("tid").alias("src"), F.col("anchor").alias("dst")).distinct())
     cand = cand.checkpoint(eager=True)
     ends = cand.select(F.col("src").alias("id")).union(cand.select(F.col("dst").alias("id"))).distinct()
     sets = join_dimension(keyed.select("id", "sh"), ends, "id", how="left_semi").checkpoint(eager=True)
