@@ -525,7 +525,8 @@ DISTINCT_ROUTES_SQL = "SELECT DISTINCT source, destination FROM flights"
 # ---------------------------------------------------------------- measures
 def flight_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration, its minute-of-hour remainder, fare per hour, squared and
-    cube-rooted fare."""
+    cube-rooted fare.  The square is an exact decimal product, rounded once
+    to a double."""
     f = _flights(spark, tables_dir)
     dur = num.minutes_between("departure_time", "arrival_time")
     price = F.col("price").cast("double")
@@ -533,14 +534,14 @@ def flight_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
         "flight_id", dur.alias("duration_min"),
         num.positive_mod(dur, 60).cast("bigint").alias("min_of_hour"),
         F.when(dur > 0, price / (dur.cast("double") / 60.0)).alias("price_per_hour"),
-        F.pow(price, 2.0).alias("price_sq"),
+        (F.col("price") * F.col("price")).cast("double").alias("price_sq"),
         F.cbrt(price).alias("price_cbrt"))
 
 
 FLIGHT_MEASURES_SQL = """
 SELECT flight_id, duration_min, CAST(((duration_min % 60) + 60) % 60 AS BIGINT) AS min_of_hour,
        CASE WHEN duration_min > 0 THEN price::DOUBLE / (duration_min::DOUBLE / 60.0) END AS price_per_hour,
-       pow(price::DOUBLE, 2) AS price_sq, cbrt(price::DOUBLE) AS price_cbrt
+       (price * price)::DOUBLE AS price_sq, cbrt(price::DOUBLE) AS price_cbrt
 FROM (SELECT flight_id, price,
              CAST((epoch_us(arrival_time) - epoch_us(departure_time)) / 60000000 AS BIGINT) AS duration_min
       FROM flights)
