@@ -125,3 +125,82 @@ def transpose(col: str | Column) -> Column:
     shortest = F.array_min(F.transform(c, lambda r: F.coalesce(F.size(r), F.lit(0))))
     columns = F.array_repeat(F.lit(0), F.coalesce(shortest, F.lit(0)))
     return F.when(c.isNotNull(), F.transform(columns, lambda _, j: F.transform(c, lambda r: F.get(r, j))))
+
+
+# ---------------------------------------------------------------- general forms
+def _norm_index(c: Column, index: int) -> Column:
+    """A 0-based index, negative counting from the end, as a 0-based Column."""
+    return F.lit(index) if index >= 0 else F.size(c) + F.lit(index)
+
+
+def get_slice(col: str | Column, start: int, stop: int | None = None) -> Column:
+    """One element (``stop`` None) or the half-open slice ``start:stop``;
+    negative positions count from the end, bounds are clamped as Python does."""
+    c = _c(col)
+    if stop is None:
+        return element(c, start)
+    n = F.size(c)
+
+    def clamp(i: int) -> Column:
+        raw = F.lit(i) if i >= 0 else n + F.lit(i)
+        return F.least(F.greatest(raw, F.lit(0)), n)
+    lo, hi = clamp(start), clamp(stop)
+    return F.when(c.isNotNull(), F.slice(c, lo + 1, F.greatest(hi - lo, F.lit(0))))
+
+
+def insert_at(col: str | Column, index: int, value: Column, replace: bool = False) -> Column:
+    """Insert ``value`` before ``index`` (clamped, as Python's insert does),
+    or overwrite the element at ``index`` (unchanged when out of range)."""
+    c = _c(col)
+    i = _norm_index(c, index)
+    if replace:
+        return F.transform(c, lambda x, j: F.when(j == i, value).otherwise(x))
+    clamped = F.least(F.greatest(i, F.lit(0)), F.size(c))
+    return F.array_insert(c, clamped + 1, value)
+
+
+def pop_at(col: str | Column, index: int = -1) -> tuple[Column, Column]:
+    """(the element at ``index`` or NULL when out of range, the array without
+    it; unchanged when out of range)."""
+    c = _c(col)
+    i = _norm_index(c, index)
+    inside = (i >= 0) & (i < F.size(c))
+    popped = F.when(inside, F.get(c, i))
+    rest = F.filter(c, lambda x, j: ~(inside & (j == i)))
+    return popped, rest
+
+
+def search(col: str | Column, value: Column, start: int = 0) -> Column:
+    """struct(n, has, matches, first_pos): length, membership, match count and
+    the first 0-based position >= ``start`` holding ``value`` (-1 if none)."""
+    c = _c(col)
+    return F.when(c.isNotNull(), F.struct(
+        F.size(c).alias("n"), contains_value(c, value).alias("has"),
+        count_equal(c, value).alias("matches"), position_from(c, value, start).alias("first_pos")))
+
+
+def sort_values(col: str | Column, key: str = "value", descending: bool = False) -> Column:
+    """Stable sort by ``'value'``, ``'upper'`` (upper-cased value) or
+    ``'length'``; NULL elements last either way; equal keys keep their order."""
+    c = _c(col)
+    keys = {"value": lambda x: x, "upper": lambda x: F.upper(x), "length": lambda x: F.length(x)}
+    if key not in keys:
+        raise ValueError(f"unknown sort key {key!r}")
+    k = keys[key]
+    if descending:
+        keyed = F.transform(c, lambda x, j: F.struct(x.isNotNull().alias("nn"), k(x).alias("k"),
+                                                      (-j).alias("i"), x.alias("v")))
+        return F.transform(F.sort_array(keyed, asc=False), lambda s: s["v"])
+    keyed = F.transform(c, lambda x, j: F.struct(x.isNull().alias("nl"), k(x).alias("k"), j.alias("i"), x.alias("v")))
+    return F.transform(F.array_sort(keyed), lambda s: s["v"])
+
+
+def set_edit(col: str | Column, add: list | None = None, remove: list | None = None) -> Column:
+    """First occurrences in order, then ``add`` appended where absent and
+    ``remove`` taken out."""
+    out = F.array_distinct(_c(col))
+    if add:
+        out = F.array_union(out, F.array(*[F.lit(v) for v in add]))
+    if remove:
+        out = F.array_except(out, F.array(*[F.lit(v) for v in remove]))
+    return out

@@ -47,3 +47,11 @@ def sum_values(col: str | Column) -> Column:
     """Sum of the non-NULL values; 0 for an empty map; NULL for a NULL map."""
     return F.aggregate(F.map_values(_c(col)), F.lit(0).cast("bigint"),
                        lambda t, x: t + F.coalesce(x, F.lit(0).cast("bigint")))
+
+
+def inspect(col: str | Column, key: str) -> Column:
+    """struct(keys, values, has_key): keys sorted ascending, their values in
+    that order (NULL values kept), and whether ``key`` is present."""
+    m = _c(col)
+    return F.when(m.isNotNull(), F.struct(sorted_keys(m).alias("keys"), values_by_sorted_key(m).alias("values"),
+                                          F.map_contains_key(m, F.lit(key)).alias("has_key")))

@@ -59,3 +59,31 @@ def compound_interest(principal: str | Column, rate: float, years: float, period
     p = _c(principal).cast("double")
     growth = F.pow(F.lit(1.0 + rate / periods), F.lit(float(periods * years)))
     return p * growth - p
+
+
+def radians_to_degrees(col: str | Column) -> Column:
+    return _c(col) * F.lit(180.0) / F.lit(math.pi)
+
+
+CONVERSIONS = {
+    "c_to_f": celsius_to_fahrenheit,
+    "f_to_c": fahrenheit_to_celsius,
+    "deg_to_rad": degrees_to_radians,
+    "rad_to_deg": radians_to_degrees,
+}
+
+
+def convert_units(col: str | Column, conversion: str) -> Column:
+    """Apply one of ``CONVERSIONS``: Celsius and Fahrenheit both ways,
+    degrees and radians both ways."""
+    if conversion not in CONVERSIONS:
+        raise ValueError(f"unknown conversion {conversion!r}")
+    return CONVERSIONS[conversion](col)
+
+
+def accrue_interest(principal: str | Column, rate: float, years: float, periods: int | None = None) -> Column:
+    """Simple interest when ``periods`` is None, else compound interest with
+    ``periods`` compoundings a year (the rate is a fraction)."""
+    if periods is None:
+        return simple_interest(principal, rate, years)
+    return compound_interest(principal, rate, years, periods)

@@ -154,3 +154,76 @@ def consonant_count(col: str | Column, vowels: str = "aeiou") -> Column:
 def anagram_signature(col: str | Column) -> Column:
     """Characters sorted by code point and concatenated."""
     return F.array_join(F.array_sort(F.split(_c(col), "")), "")
+
+
+# ---------------------------------------------------------------- general forms
+def text_case(col: str | Column, mode: str = "lower") -> Column:
+    """``'lower'``, ``'upper'`` or ``'title'`` case (title restarts after
+    every non-letter)."""
+    c = _c(col)
+    if mode == "lower":
+        return F.lower(c)
+    if mode == "upper":
+        return F.upper(c)
+    if mode == "title":
+        return title_case(c)
+    raise ValueError(f"unknown case mode {mode!r}")
+
+
+def replace_text(col: str | Column, old: str, new: str, first_only: bool = False) -> Column:
+    """Replace every literal occurrence of ``old`` (or only the first)."""
+    return replace_first(col, old, new) if first_only else F.replace(_c(col), F.lit(old), F.lit(new))
+
+
+def strip_chars(col: str | Column, chars: str) -> Column:
+    """Delete every character of ``chars``."""
+    return F.translate(_c(col), chars, "")
+
+
+def match_text(col: str | Column, needle: str, mode: str = "contains") -> Column:
+    """Case-sensitive ``'contains'``, ``'prefix'`` or ``'suffix'`` test."""
+    c = _c(col)
+    tests = {"contains": c.contains, "prefix": c.startswith, "suffix": c.endswith}
+    if mode not in tests:
+        raise ValueError(f"unknown match mode {mode!r}")
+    return tests[mode](needle)
+
+
+def slice_text(col: str | Column, start: int, stop: int | None = None) -> Column:
+    """Characters at 0-based positions ``start`` up to, not including,
+    ``stop`` (to the end when None), cut to the text's bounds."""
+    c = _c(col)
+    if stop is None:
+        return F.substring(c, start + 1, 1 << 30)
+    return F.substring(c, start + 1, max(stop - start, 0))
+
+
+def field_count(col: str | Column, sep: str) -> Column:
+    """Fields after splitting on the literal ``sep`` (left to right, no
+    overlap): one more than the separators found."""
+    return count_literal(col, sep) + 1
+
+
+def split_join(col: str | Column, sep: str, out_sep: str) -> Column:
+    """Split on the literal ``sep`` and re-join the fields with ``out_sep``."""
+    return F.replace(_c(col), F.lit(sep), F.lit(out_sep))
+
+
+def reverse_text(col: str | Column, unit: str = "chars") -> Column:
+    """Reverse by ``'chars'`` (code points) or by ``'words'``."""
+    if unit == "chars":
+        return F.reverse(_c(col))
+    if unit == "words":
+        return reverse_words(col)
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+def prefix_word_count(col: str | Column, prefix: str, ignore_case: bool = False) -> Column:
+    """Words starting with ``prefix``; NULL text gives NULL."""
+    c = _c(col)
+    if ignore_case:
+        low = prefix.lower()
+        hits = F.filter(words(c), lambda w: F.lower(w).startswith(low))
+    else:
+        hits = F.filter(words(c), lambda w: w.startswith(prefix))
+    return F.when(c.isNotNull(), F.size(hits))

@@ -126,8 +126,8 @@ FROM per GROUP BY passenger_id
 def route_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """route[0], route[-1] and the half-open slice route[1:3]."""
     return _bookings(spark, tables_dir).select(
-        "booking_id", arr.element("route", 0).alias("first_city"), arr.element("route", -1).alias("last_city"),
-        arr.half_open_slice("route", 1, 3).alias("middle"))
+        "booking_id", arr.get_slice("route", 0).alias("first_city"), arr.get_slice("route", -1).alias("last_city"),
+        arr.get_slice("route", 1, 3).alias("middle"))
 
 
 ROUTE_PICKS_SQL = """
@@ -153,7 +153,8 @@ def route_with_hub(spark: SparkSession, tables_dir: str, hub: str = HUB_CITY) ->
     """The hub inserted before position 1, and written over position 1."""
     v = F.lit(hub)
     return _bookings(spark, tables_dir).select(
-        "booking_id", arr.insert_before("route", 1, v).alias("inserted"), arr.set_at("route", 1, v).alias("replaced"))
+        "booking_id", arr.insert_at("route", 1, v).alias("inserted"),
+        arr.insert_at("route", 1, v, replace=True).alias("replaced"))
 
 
 ROUTE_WITH_HUB_SQL = """
@@ -183,7 +184,7 @@ FROM bookings
 
 def tags_popped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last tag, the tags without it, and the emptied list."""
-    popped, rest = arr.pop_last("tags")
+    popped, rest = arr.pop_at("tags", -1)
     return _bookings(spark, tables_dir).select(
         "booking_id", popped.alias("popped"), rest.alias("rest"), arr.cleared("tags").alias("cleared"))
 
@@ -198,9 +199,10 @@ FROM bookings
 def tag_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length, membership of 'meal', count of 'bag', first 'bag' at or after 2."""
     t = F.col("tags")
+    bag = arr.search(t, F.lit("bag"), 2)
     return _bookings(spark, tables_dir).select(
-        "booking_id", arr.size_or_null(t).alias("n_tags"), arr.contains_value(t, F.lit("meal")).alias("has_meal"),
-        arr.count_equal(t, F.lit("bag")).alias("n_bag"), arr.position_from(t, F.lit("bag"), 2).alias("bag_from_2"))
+        "booking_id", bag["n"].alias("n_tags"), arr.contains_value(t, F.lit("meal")).alias("has_meal"),
+        bag["matches"].alias("n_bag"), bag["first_pos"].alias("bag_from_2"))
 
 
 TAG_SEARCH_SQL = """
@@ -216,7 +218,7 @@ FROM bookings
 def tags_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags by value (NULLs last), stably by length (NULLs last), reversed."""
     return _bookings(spark, tables_dir).select(
-        "booking_id", F.array_sort("tags").alias("by_value"), arr.stable_sort_by_length("tags").alias("by_length"),
+        "booking_id", F.array_sort("tags").alias("by_value"), arr.sort_values("tags", "length").alias("by_length"),
         F.reverse("tags").alias("reversed"))
 
 
@@ -232,10 +234,9 @@ FROM bookings
 def tags_as_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags deduplicated keeping first occurrences, then with 'upgrade' added
     if absent, and without 'bag'."""
-    uniq = F.array_distinct("tags")
     return _bookings(spark, tables_dir).select(
-        "booking_id", uniq.alias("uniq"), F.array_union(uniq, F.array(F.lit("upgrade"))).alias("with_upgrade"),
-        F.array_except(uniq, F.array(F.lit("bag"))).alias("without_bag"))
+        "booking_id", arr.set_edit("tags").alias("uniq"), arr.set_edit("tags", add=["upgrade"]).alias("with_upgrade"),
+        arr.set_edit("tags", remove=["bag"]).alias("without_bag"))
 
 
 TAGS_AS_SET_SQL = """
@@ -287,8 +288,9 @@ FROM bookings
 def fee_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fee kinds sorted, their amounts in that order, and whether 'bag' is a key."""
     return _bookings(spark, tables_dir).select(
-        "booking_id", mp.sorted_keys("fees").alias("fee_kinds"), mp.values_by_sorted_key("fees").alias("fee_values"),
-        F.map_contains_key("fees", F.lit("bag")).alias("has_bag"))
+        "booking_id", mp.inspect("fees", "bag").alias("_f")).select(
+        "booking_id", F.col("_f.keys").alias("fee_kinds"), F.col("_f.values").alias("fee_values"),
+        F.col("_f.has_key").alias("has_bag"))
 
 
 FEE_LISTING_SQL = """

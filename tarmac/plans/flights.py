@@ -553,8 +553,8 @@ def fare_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     year, compounded yearly, 3 years) on each fare as principal."""
     f = _flights(spark, tables_dir)
     return f.select("flight_id",
-                    num.simple_interest("price", 0.065, 2.5).alias("simple_interest"),
-                    num.compound_interest("price", 0.055, 3, 1).alias("compound_interest"))
+                    num.accrue_interest("price", 0.065, 2.5).alias("simple_interest"),
+                    num.accrue_interest("price", 0.055, 3, periods=1).alias("compound_interest"))
 
 
 FARE_INTEREST_SQL = """
@@ -642,8 +642,8 @@ FROM airlines
 def reversed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airline names reversed by character and by word."""
     a = _airlines(spark, tables_dir)
-    return a.select("airline_id", F.reverse("airline_name").alias("reversed_chars"),
-                    tx.reverse_words("airline_name").alias("reversed_words"))
+    return a.select("airline_id", tx.reverse_text("airline_name", "chars").alias("reversed_chars"),
+                    tx.reverse_text("airline_name", "words").alias("reversed_words"))
 
 
 REVERSED_NAMES_SQL = r"""

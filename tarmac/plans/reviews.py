@@ -75,7 +75,7 @@ FROM reviews
 def case_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased text, and title case restarting at every letter run."""
     return _reviews(spark, tables_dir, spread=True).select(
-        "review_id", F.lower("text").alias("lower_text"), tx.title_case("text").alias("title_text"))
+        "review_id", tx.text_case("text", "lower").alias("lower_text"), tx.text_case("text", "title").alias("title_text"))
 
 
 # DuckDB's upper() uses the simple case mapping; the full Unicode mapping
@@ -102,8 +102,8 @@ SELECT review_id, regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS trimmed FR
 def replaced_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every space as '_', and separately only the first 'o' as '0'."""
     return _reviews(spark, tables_dir).select(
-        "review_id", F.replace("text", F.lit(" "), F.lit("_")).alias("all_replaced"),
-        tx.replace_first("text", "o", "0").alias("first_replaced"))
+        "review_id", tx.replace_text("text", " ", "_").alias("all_replaced"),
+        tx.replace_text("text", "o", "0", first_only=True).alias("first_replaced"))
 
 
 REPLACED_TEXT_SQL = """
@@ -117,8 +117,8 @@ FROM reviews
 def stripped_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text without lower-case vowels, and separately without , . ! ?"""
     return _reviews(spark, tables_dir).select(
-        "review_id", F.translate("text", "aeiou", "").alias("no_vowels"),
-        F.translate("text", ",.!?", "").alias("no_punct"))
+        "review_id", tx.strip_chars("text", "aeiou").alias("no_vowels"),
+        tx.strip_chars("text", ",.!?").alias("no_punct"))
 
 
 STRIPPED_TEXT_SQL = """
@@ -128,10 +128,10 @@ SELECT review_id, translate(text, 'aeiou', '') AS no_vowels, translate(text, ',.
 
 def match_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-sensitive substring, prefix and suffix tests."""
-    t = F.col("text")
     return _reviews(spark, tables_dir).select(
-        "review_id", t.contains("late").alias("has_late"), t.startswith("The").alias("starts_the"),
-        t.endswith("!").alias("ends_bang"))
+        "review_id", tx.match_text("text", "late", "contains").alias("has_late"),
+        tx.match_text("text", "The", "prefix").alias("starts_the"),
+        tx.match_text("text", "!", "suffix").alias("ends_bang"))
 
 
 MATCH_FLAGS_SQL = """
@@ -172,10 +172,8 @@ SELECT review_id, CAST(pos AS INTEGER) AS pos FROM (
 def split_and_join(spark: SparkSession, tables_dir: str, sep: str = "...", out_sep: str = " | ") -> DataFrame:
     """Split on a literal separator (left to right, no overlap) and re-join
     with another; the field count is the separator count plus one."""
-    t = F.col("text")
     return _reviews(spark, tables_dir).select(
-        "review_id", (tx.count_literal(t, sep) + 1).alias("n_fields"),
-        F.replace(t, F.lit(sep), F.lit(out_sep)).alias("joined"))
+        "review_id", tx.field_count("text", sep).alias("n_fields"), tx.split_join("text", sep, out_sep).alias("joined"))
 
 
 SPLIT_AND_JOIN_SQL = """
@@ -271,13 +269,9 @@ FROM (SELECT review_id, regexp_extract_all(text, '[^\s\p{Z}\x{0b}\x{85}]+') AS w
 
 def prefix_word_counts(spark: SparkSession, tables_dir: str, prefix: str = "P") -> DataFrame:
     """Words starting with ``prefix`` exactly, and ignoring case."""
-    t = F.col("text")
-    ws = tx.words(t)
-    low = prefix.lower()
     return _reviews(spark, tables_dir).select(
-        "review_id",
-        F.when(t.isNotNull(), F.size(F.filter(ws, lambda w: w.startswith(prefix)))).alias("n_exact"),
-        F.when(t.isNotNull(), F.size(F.filter(ws, lambda w: F.lower(w).startswith(low)))).alias("n_any_case"))
+        "review_id", tx.prefix_word_count("text", prefix).alias("n_exact"),
+        tx.prefix_word_count("text", prefix, ignore_case=True).alias("n_any_case"))
 
 
 PREFIX_WORD_COUNTS_SQL = r"""

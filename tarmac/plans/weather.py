@@ -21,12 +21,12 @@ def _unit() -> Column:
 def temp_celsius() -> Column:
     """Temperature in Celsius; NULL for an unknown or missing unit."""
     t = F.col("temperature")
-    return F.when(_unit() == "C", t).when(_unit() == "F", num.fahrenheit_to_celsius(t))
+    return F.when(_unit() == "C", t).when(_unit() == "F", num.convert_units(t, "f_to_c"))
 
 
 def temp_fahrenheit() -> Column:
     t = F.col("temperature")
-    return F.when(_unit() == "C", num.celsius_to_fahrenheit(t)).when(_unit() == "F", t)
+    return F.when(_unit() == "C", num.convert_units(t, "c_to_f")).when(_unit() == "F", t)
 
 
 def rounded_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def converted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature in Celsius and Fahrenheit, wind direction in radians."""
     return _weather(spark, tables_dir).select(
         "obs_id", temp_celsius().alias("temp_c"), temp_fahrenheit().alias("temp_f"),
-        num.degrees_to_radians("wind_dir_deg").alias("wind_dir_rad"))
+        num.convert_units("wind_dir_deg", "deg_to_rad").alias("wind_dir_rad"))
 
 
 CONVERTED_READINGS_SQL = """

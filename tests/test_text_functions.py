@@ -4,7 +4,6 @@ small texts with tabs, line breaks, accents, emoji, NULL and empty values."""
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.functions import text as tx
 
