@@ -30,11 +30,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tarmac",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings every job here assumes."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings every job here assumes.
+
+    ``shuffle_partitions`` sets ``spark.sql.shuffle.partitions``; leave it
+    None on a cluster to keep the cluster's own value, and size that value
+    for the largest shuffle (about its bytes / 128 MiB): adaptive execution
+    then coalesces small partitions and splits skewed ones at run time.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
