@@ -1,29 +1,31 @@
 """Near-duplicate grouping of texts with MinHash and locality-sensitive hashing.
 
 Text never leaves the task that reads it: each document is normalised
-(whitespace collapsed, lower-cased), digested and cut into word shingles in
-its scan task, and only digests, ids, signatures and the shingle hashes of
-candidate pairs cross the network.
+(whitespace collapsed, lower-cased), digested and cut into hashed word
+shingles in its scan task, and only digests, ids, signatures and the shingle
+hashes of candidate pairs cross the network.
 
 1. Each document's ``shingle_words``-word shingles (a shorter text is one
-   shingle) are hashed to 64 bits; its SHA-256 digest identifies exact
-   copies, and only the smallest id per digest takes part in steps 2 to 5.
-   These per-document rows are checkpointed once and reused.
-2. A MinHash signature of ``bands * rows`` values: each shingle hash is
-   reduced below the prime ``2^31 - 1`` to ``h``, and value i is the minimum
-   of ``(a_i * h + b_i) mod (2^31 - 1)`` over the text's shingles.  Shingles
-   are exploded into rows and the minima are one grouped aggregation, so the
-   hashing runs in generated code; rows of one text leave ``explode``
-   together, so the map-side partial aggregate already reduces them to one
-   signature row per text before the shuffle.
+   shingle) are hashed below the prime ``2^31 - 1`` (4 bytes each); its
+   SHA-256 digest identifies exact copies, and only the smallest id per
+   digest takes part in steps 2 to 5.  These per-document rows are
+   checkpointed once and reused, instead of re-reading and re-shingling the
+   text for each step.
+2. A MinHash signature of ``bands * rows`` values: value i is the minimum
+   of ``(a_i * h + b_i) mod (2^31 - 1)`` over the text's shingle hashes h.
+   Hashes are exploded into rows and the minima are one grouped
+   aggregation, so the hashing runs in generated code; rows of one text
+   leave ``explode`` together, so the map-side partial aggregate already
+   reduces them to one signature row per text before the shuffle.
 3. Signatures are cut into bands; texts whose band values agree share a
    bucket.  Each bucket links its members to its two anchors, the smallest
    and the largest member, so a bucket of n texts yields at most 2(n - 1)
    candidate edges, never n^2 pairs, and the anchors are a map-side-combined
    aggregate.
 4. Each candidate edge is verified with the exact Jaccard similarity of the
-   two shingle-hash sets, fetched for the candidates' ids only (a broadcast
-   filter in the scan task when the id list has a checked bound).
+   two shingle-hash sets, taken from the checkpointed rows for the
+   candidates' ids only (a broadcast filter when the id list passes the
+   measured size check).
 5. Groups are the connected components of verified edges, found by
    iterative minimum-label propagation; every few rounds the labels are
    checkpointed to cut the lineage.
@@ -68,15 +70,17 @@ def permutation_coefficients(n_hashes: int, seed: int = 7) -> list[tuple[int, in
 
 
 def shingle_hashes(norm: Column, k: int) -> Column:
-    """Distinct 64-bit hashes of a text's k-word shingles."""
-    return F.array_distinct(F.transform(word_shingles(norm, k), lambda s: F.xxhash64(s)))
+    """Distinct hashes of a text's k-word shingles, each reduced below
+    ``HASH_PRIME`` so it fits a 32-bit int (4 bytes a shingle when stored)."""
+    return F.array_distinct(F.transform(word_shingles(norm, k),
+                                        lambda s: F.pmod(F.xxhash64(s), F.lit(HASH_PRIME)).cast("int")))
 
 
 def minhash_signatures(shingled: DataFrame, id_col: str, hashes_col: str, n_hashes: int,
                        seed: int = 7) -> DataFrame:
     """(id, sig): per row, the MinHash signature of its shingle-hash array."""
     flat = shingled.select(id_col, F.explode(hashes_col).alias("_s")).select(
-        id_col, F.pmod(F.col("_s"), F.lit(HASH_PRIME)).alias("_h"))
+        id_col, F.col("_s").cast("long").alias("_h"))
     mins = [F.min(F.pmod(F.lit(a) * F.col("_h") + F.lit(b), F.lit(HASH_PRIME))).alias(f"_m{i}")
             for i, (a, b) in enumerate(permutation_coefficients(n_hashes, seed))]
     return flat.groupBy(id_col).agg(*mins).select(
