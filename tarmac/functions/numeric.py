@@ -21,10 +21,17 @@ def exact_mean(col: str | Column) -> Column:
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Whole minutes from ``start`` to ``end`` (negative when end is earlier)."""
-    micros = F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))
-    return F.when(micros >= 0, F.floor(micros / 60_000_000)).otherwise(
-        -F.floor(-micros / 60_000_000)).cast("bigint")
+    """Whole minutes from ``start`` to ``end``, truncated toward zero
+    (negative when end is earlier).  Zone-free times are subtracted as wall
+    clock times, so the session time zone and its clock changes play no
+    part."""
+    return F.timestamp_diff("MINUTE", _c(start), _c(end)).cast("bigint")
+
+
+def epoch_micros(col: str | Column) -> Column:
+    """Microseconds of a zone-free timestamp since 1970-01-01 00:00:00,
+    independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
 
 
 def positive_mod(col: str | Column, divisor: int) -> Column:

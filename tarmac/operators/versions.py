@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.numeric import epoch_micros
 from tarmac.sources.feed import CONTENT_COLUMNS
 
 
 def _received_micros() -> Column:
-    return F.unix_micros(F.col("received_at").cast("timestamp"))
+    return epoch_micros("received_at")
 
 
 def _content_fields() -> list[Column]:

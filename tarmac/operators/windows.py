@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.numeric import epoch_micros
+
 # Width of the order-column ranges used to number rows inside huge groups.
 ROW_NUMBER_RANGE = 1 << 20
 
@@ -153,7 +155,7 @@ def running_product(df: DataFrame, keys: str | Sequence[str], ts: str, tiebreak:
     """
     keys = _cols(keys)
     ranged = df.withColumn("_f", factor).withColumn(
-        "_r", F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(range_micros)))
+        "_r", F.floor(epoch_micros(ts) / F.lit(range_micros)))
     per_range = ranged.groupBy(*keys, "_r").agg(F.product("_f").alias("_p"))
     w_off = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.withColumn("_off", F.coalesce(F.product("_p").over(w_off), F.lit(1.0)))

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.numeric import epoch_micros
 from tarmac.operators import relational as rel
 from tarmac.operators import versions as ver
 from tarmac.operators import windows as win
@@ -164,7 +165,7 @@ def label_feed(classified: DataFrame, existing_ids: DataFrame) -> DataFrame:
     content = F.struct(*[F.col(c) for c in fd.CONTENT_COLUMNS])
     lo_content = F.struct(*[F.col(f"lo.{c}") for c in fd.CONTENT_COLUMNS])
     at_first = ((F.col("batch_id") == F.col("lo.k1"))
-                & (F.unix_micros(F.col("received_at").cast("timestamp")) == F.col("lo.k2")))
+                & (epoch_micros("received_at") == F.col("lo.k2")))
     same = content.eqNullSafe(lo_content)
     label = (F.when(F.col("reason").isNotNull(), F.col("reason"))
              .when(F.col("_exists"), F.lit("existing_flight"))
