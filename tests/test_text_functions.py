@@ -27,7 +27,6 @@ SAMPLES = [
 ]
 
 
-
 def words(s):
     return s.split() if s is not None else None
 
