@@ -247,12 +247,14 @@ def upsert_batches(spark: SparkSession, feed: DataFrame, store_path: str, airlin
 def dedupe_schedules(flights: DataFrame, out_path: str) -> DataFrame:
     """Split flights into the cleaned table (one row per repeated schedule,
     the smallest flight_id) and the removed copies, written in one pass as
-    ``copy_status=kept`` and ``copy_status=removed``.  Returns the cleaned
-    table."""
+    ``copy_status=kept`` and ``copy_status=removed``, each file sorted by
+    flight_id (within its task) so key lookups skip row groups.  Returns the
+    cleaned table."""
     firsts = flights.groupBy(*COPY_KEYS).agg(F.min("flight_id").alias("_first"))
     joined = win.join_back(flights, firsts, COPY_KEYS, ["_first"])
     status = F.when(F.col("flight_id") == F.col("_first"), F.lit("kept")).otherwise(F.lit("removed"))
-    joined.withColumn("copy_status", status).drop("_first").write.mode("overwrite").partitionBy(
+    joined.withColumn("copy_status", status).drop("_first").sortWithinPartitions(
+        "copy_status", "flight_id").write.mode("overwrite").partitionBy(
         "copy_status").parquet(out_path)
     return flights.sparkSession.read.parquet(os.path.join(out_path, "copy_status=kept")).select(*flights.columns)
 

@@ -42,9 +42,13 @@ def clean_review_columns(reviews: DataFrame) -> DataFrame:
 
 
 def review_text_profile(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the cleaned reviews table (one row per review) and return it."""
+    """Write the cleaned reviews table (one row per review) and return it.
+
+    Each file is sorted by review_id (within its task, no shuffle), so the
+    Parquet min/max statistics let a lookup by key skip row groups."""
     out_path = out_path or work_path(spark, "reviews_clean")
-    clean_review_columns(_reviews(spark, tables_dir)).write.mode("overwrite").parquet(out_path)
+    (clean_review_columns(_reviews(spark, tables_dir)).sortWithinPartitions("review_id")
+     .write.mode("overwrite").parquet(out_path))
     return spark.read.parquet(out_path)
 
 
