@@ -3,7 +3,7 @@ the Parquet scan."""
 
 import pytest
 
-from tarmac.plans import flights, reviews
+from tarmac.plans import flights, reviews, seats
 from tests.test_sql_agreement import PAIRS
 
 WRITES_TABLES = {"review_text_profile", "schedule_dedupe"}
@@ -42,3 +42,11 @@ def test_join_reads_only_needed_columns(spark, small_tables):
 def test_per_review_text_jobs_do_not_shuffle(spark, small_tables):
     for job in (reviews.length_stats, reviews.trimmed_text, reviews.match_flags, reviews.letter_profile):
         assert "Exchange" not in plan_text(job(spark, small_tables))
+
+
+def test_flights_are_filtered_by_referenced_ids_before_fact_joins(spark, small_tables):
+    for job in (seats.cabin_load_by_flight, reviews.review_scores_by_airline):
+        df = job(spark, small_tables)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_text(df)
+        assert "LeftSemi" in plan and "BroadcastHashJoin" in plan, job.__name__
