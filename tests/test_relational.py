@@ -75,3 +75,17 @@ def test_set_algebra_treats_null_as_a_value(spark):
     assert sorted(rel.intersect_distinct(a, b).collect(), key=repr) == sorted([(None,), ("y",)], key=repr)
     assert [tuple(r) for r in rel.except_distinct(a, b).collect()] == [("x",)]
     assert rel.union_all(a, b).count() == 7
+
+
+def test_spread_only_when_the_scan_is_narrow(spark):
+    narrow = spark.range(0, 100, numPartitions=1)
+    wide = spark.range(0, 100, numPartitions=16)
+    assert rel.spread(narrow, 8).rdd.getNumPartitions() == 8
+    assert rel.spread(wide, 8) is wide
+    assert sorted(r[0] for r in rel.spread(narrow, 8).collect()) == list(range(100))
+
+
+def test_measured_size_counts_text_bytes(spark):
+    df = spark.createDataFrame([(1, "ab"), (2, None), (3, "é")], "k long, s string")
+    assert rel.measured_size(df, 10) == (3, 3 * rel.FIXED_VALUE_BYTES + 2 + 2)
+    assert rel.measured_size(df, 1)[0] == 2
