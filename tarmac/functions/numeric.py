@@ -20,18 +20,25 @@ def exact_mean(col: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
+def epoch_micros(col: str | Column) -> Column:
+    """Microseconds of a zone-free timestamp since 1970-01-01 00:00:00, from
+    its calendar fields (days, hours, minutes, seconds), so no session time
+    zone is involved, not even for a wall time that a zone skips."""
+    c = _c(col)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(c).cast("bigint") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("bigint"))
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero
     (negative when end is earlier).  Zone-free times are subtracted as wall
     clock times, so the session time zone and its clock changes play no
     part."""
-    return F.timestamp_diff("MINUTE", _c(start), _c(end)).cast("bigint")
-
-
-def epoch_micros(col: str | Column) -> Column:
-    """Microseconds of a zone-free timestamp since 1970-01-01 00:00:00,
-    independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
+    micros = epoch_micros(end) - epoch_micros(start)
+    return F.when(micros >= 0, F.floor(micros / 60_000_000)).otherwise(
+        -F.floor(-micros / 60_000_000)).cast("bigint")
 
 
 def positive_mod(col: str | Column, divisor: int) -> Column:

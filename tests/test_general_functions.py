@@ -177,14 +177,15 @@ def test_durations_ignore_the_session_time_zone(spark):
     import datetime as dt
     rows = [(dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30)),
             (dt.datetime(2026, 1, 1, 10, 0, 59), dt.datetime(2026, 1, 1, 9, 50, 0)),
-            (dt.datetime(2026, 11, 1, 0, 30), dt.datetime(2026, 11, 1, 2, 30))]
+            (dt.datetime(2026, 11, 1, 0, 30), dt.datetime(2026, 11, 1, 2, 30)),
+            (dt.datetime(2026, 3, 7, 23, 45), dt.datetime(2026, 3, 8, 2, 40))]
     df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for zone in ("UTC", "America/New_York", "Europe/Berlin"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             got = [tuple(r) for r in df.select(num.minutes_between("a", "b"), num.epoch_micros("a")).collect()]
-            assert [g[0] for g in got] == [120, -10, 120]
+            assert [g[0] for g in got] == [120, -10, 120, 175]
             assert got[0][1] == int((rows[0][0] - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
