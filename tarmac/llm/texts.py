@@ -5,7 +5,7 @@ of a batch lie one after another in a single byte buffer, so words are found
 and hashed for all of them together with numpy instead of one string at a time.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return.  Hashes have 64 bits and are taken as equal only for
+feed and carriage return; ``IN_PLAIN_WORD`` leaves out ASCII punctuation too.  Hashes have 64 bits and are taken as equal only for
 equal words: among a billion distinct values a clash has a chance of about 3 %,
 and it would have to fall in the same place of two comparisons to matter.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 BLOCK_BYTES = 1 << 20
 IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+IN_PLAIN_WORD = IN_WORD.copy()
+IN_PLAIN_WORD[[b for b in range(128) if not chr(b).isalnum()]] = False
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -99,10 +101,11 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               word_bytes: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of a block, and for each text of the block
     the index of its first word (with the number of all words at the end)."""
-    inside = IN_WORD[data]
+    inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
@@ -113,9 +116,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool,
+                word_bytes: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and each text's first word as in ``word_spans``."""
-    starts, ends, firsts = word_spans(data, offsets)
+    starts, ends, firsts = word_spans(data, offsets, word_bytes)
     return span_hashes(byte_values(fold_case)[data], starts, ends, BYTE_BASE), firsts
 
 
