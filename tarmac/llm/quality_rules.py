@@ -69,9 +69,15 @@ def first_rule(rules: list[Rule]) -> Column:
 
 
 def reject_poor(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the fixed limits and the rules keep, as they are."""
+    """The rows of ``docs`` that the fixed limits and the rules keep, as they are.
+
+    Spark reports how many were judged and kept as the observed metric ``quality``.  The filter stays
+    above that metric: pushed into the statistics, it would work them out anew for every word.
+    """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    return judged(text_statistics(docs.select(whole, F.col(text_col).alias("text"))), rules).where("kept").select("_row.*")
+    rows = judged(text_statistics(docs.select(whole, F.col(text_col).alias("text"))), rules)
+    return (rows.observe("quality", F.count(F.lit(1)).alias("judged"), F.count_if("kept").alias("kept"))
+            .where("kept").select("_row.*"))
 
 
 def left_over(text: Column, pattern: str) -> Column:
