@@ -47,6 +47,8 @@ from tarmac.session import checkpoint_dir
 SHINGLE_WORDS = 5
 PERCENT = 75
 CELL_ROWS = 2000
+#: Lists of up to so many ids (8 bytes each) are sent to every task; longer ones are joined by a shuffle.
+SENT_IDS = 1_000_000
 
 
 def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -54,6 +56,11 @@ def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose id is, or with ``left_anti`` is not, among the checkpointed ``ids``."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", how)
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, shingle hash) of a block's distinct shingles, by text and hash.
 
@@ -259,12 +266,12 @@ def cells(sets: DataFrame, percent: int) -> DataFrame:
     among a set's rarest.  The lists left to open for a set are its n - T + 1
     rarest, less those.
     """
-    tokens = sets.select("id", "n", F.explode("shingles").alias("token"))
+    tokens = sets.select("id", F.explode("shingles").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1").checkpoint()
     least = F.ceil(F.col("n") * percent / 100)
-    lists = (tokens.join(common, "token").groupBy("id", "n")
+    lists = (tokens.join(common, "token").groupBy("id")
              .agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("known"))
-             .where(F.size("known") >= least)
+             .join(sets.select("id", "n"), "id").where(F.size("known") >= least)
              .select("id", ((F.col("n") - F.size("known")) / F.col("n")).alias("own"),
                      F.explode(F.slice("known", 1, (F.size("known") - least + 1).cast("int"))).alias("list"))
              .select("id", "own", F.col("list.token").alias("token")).checkpoint())
@@ -331,13 +338,13 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     able = with_possible_partner(docs, size, percent).checkpoint()
-    sets = stored_sets(docs.join(able, "id"), size).checkpoint()
+    sets = stored_sets(with_ids(docs, able), size).checkpoint()
     copies = sets.groupBy("n", "code_a", "code_b").agg(F.min("id").alias("first"))
     equal = (sets.select("id", "n", "code_a", "code_b").join(copies, ["n", "code_a", "code_b"])
-             .select(F.col("id").alias("src"), F.col("first").alias("dst")).checkpoint())
-    single = sets.join(equal.where("src = dst").select(F.col("src").alias("id")), "id", "left_semi")
+             .where("id != first").select("id", "first").checkpoint())
+    single = with_ids(sets, equal.select("id"), "left_anti")
     links = similar_links(single.select("id", "n", "shingles"), percent, cell_rows)
-    return connected_components(links.unionByName(equal.where("src != dst"))).select(
+    return connected_components(links.union(equal)).select(
         F.col("node").alias("id"), "component")
 
 
