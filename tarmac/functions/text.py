@@ -63,8 +63,8 @@ def title_case(col: str | Column) -> Column:
     breaks as well.
     """
     runs = F.regexp_extract_all(_c(col), F.lit(RUN_SPLIT_RE), 0)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)),
-                                                 F.lower(F.substring(r, 2, 1 << 30))))
+    cased = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.concat(
+        F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))).otherwise(r))
     return F.when(_c(col).isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
 
 

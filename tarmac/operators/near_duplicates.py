@@ -26,9 +26,8 @@ hashes of candidate pairs cross the network.
    two shingle-hash sets, taken from the checkpointed rows for the
    candidates' ids only (a broadcast filter when the id list passes the
    measured size check).
-5. Groups are the connected components of verified edges, found by
-   iterative minimum-label propagation; every few rounds the labels are
-   checkpointed to cut the lineage.
+5. Groups are the connected components of verified edges, however long
+   their chains.
 """
 
 from __future__ import annotations
@@ -39,6 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import text as tx
+from tarmac.operators.components import connected_components
 from tarmac.operators.relational import join_dimension
 from tarmac.session import checkpoint_dir
 
@@ -92,36 +92,6 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50, checkpoint_every: int = 3) -> DataFrame:
-    """(node, label): the smallest node id reachable from each node.
-
-    ``edges`` has columns ``src`` and ``dst``.  Each round gives every node the
-    smallest label among itself and its neighbours; it stops when no label
-    changes.  Each round's labels are persisted (recomputable from lineage if
-    an executor is lost) so the next round does not recompute them, and every
-    ``checkpoint_every`` rounds they are checkpointed to the shared folder to
-    cut the lineage.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    checkpoint_dir(edges.sparkSession)
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
-        "src", "node")
-    labels = labels.withColumn("label", F.least("label", "node")).persist()
-    for round_no in range(1, max_rounds + 1):
-        pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        nxt = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        nxt = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                           shingle_words: int = 3, bands: int = 16, rows: int = 4) -> DataFrame:
     """Groups of texts whose shingle sets have Jaccard similarity of at least
@@ -159,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
         "src", "dst")
     comps = connected_components(edges)
     members = keyed.select("id", "digest").join(heads, "digest").join(
-        comps.withColumnRenamed("node", "tid"), "tid")
+        comps.select(F.col("node").alias("tid"), F.col("component").alias("label")), "tid")
     groups = members.groupBy("label").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("n_members"),
                                           F.countDistinct("digest").alias("n_texts"))
     return (members.join(groups, "label").where(F.col("n_texts") >= 2)

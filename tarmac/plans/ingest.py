@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import epoch_micros
-from tarmac.operators import relational as rel
 from tarmac.operators import versions as ver
 from tarmac.operators import windows as win
 from tarmac.session import checkpoint_dir, work_path
@@ -142,12 +141,11 @@ def _ledger_path(store_path: str) -> str:
     return store_path.rstrip("/") + "_ledger"
 
 
-def applied_batches(spark: SparkSession, store_path: str) -> DataFrame | None:
-    """The batch ids already applied to the store, or None before the first
-    run.  The ledger is read through Spark, so the store may live on any file
-    system the cluster can reach."""
+def written_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table of earlier runs, or None before the first one.  It is read
+    through Spark, so it may live on any file system the cluster can reach."""
     try:
-        return spark.read.schema("batch_id bigint").parquet(_ledger_path(store_path))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
@@ -156,8 +154,9 @@ def applied_batches(spark: SparkSession, store_path: str) -> DataFrame | None:
 
 def label_feed(classified: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Label every typed feed row: ``appended`` for the one row whose version
-    is kept, otherwise a rejection reason."""
-    exists = existing_ids.select("flight_id").distinct().withColumn("_exists", F.lit(True))
+    is kept, otherwise a rejection reason.  ``existing_ids`` holds the flights
+    that are settled already, each with the reason to reject further rows."""
+    exists = existing_ids.groupBy("flight_id").agg(F.min("settled").alias("_exists"))
     rows = classified.join(exists, "flight_id", "left")
     fresh = rows.where(F.col("reason").isNull() & F.col("_exists").isNull())
     versions = ver.earliest_versions(fresh)
@@ -168,7 +167,7 @@ def label_feed(classified: DataFrame, existing_ids: DataFrame) -> DataFrame:
                 & (epoch_micros("received_at") == F.col("lo.k2")))
     same = content.eqNullSafe(lo_content)
     label = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-             .when(F.col("_exists"), F.lit("existing_flight"))
+             .when(F.col("_exists").isNotNull(), F.col("_exists"))
              .when(F.col("conflict") & at_first, F.lit("conflicting_tie"))
              .when(F.col("conflict"), F.lit("flight_in_conflict"))
              .when(same & at_first, F.lit("appended"))
@@ -182,7 +181,9 @@ def ingest_batches(spark: SparkSession, feed: DataFrame, store_path: str, airlin
     """Append each valid new flight of the not-yet-applied feed batches once.
 
     * rows are validated (``sources.feed``) against the airline catalog;
-    * a flight already stored before these batches is rejected;
+    * a flight already stored before these batches is rejected, and so is one
+      that an earlier run rejected because its earliest rows conflict, so the
+      store does not depend on how batches are grouped into runs;
     * per new flight_id the earliest version wins; exact re-sends count once;
       differing rows tied earliest reject the flight;
     * winners are written as partitions ``load_batch = <batch>`` of the store
@@ -194,30 +195,37 @@ def ingest_batches(spark: SparkSession, feed: DataFrame, store_path: str, airlin
     from the batches being applied, so the repeat computes the same rows and
     overwrites the same partitions.  Returns the flights appended so far.
     """
-    applied = applied_batches(spark, store_path)
+    applied = written_table(spark, _ledger_path(store_path), "batch_id bigint")
     pending = feed
     if applied is not None:
-        pending = feed.join(F.broadcast(applied.select("batch_id").distinct()), "batch_id", "left_anti")
+        pending = feed.join(applied.distinct(), "batch_id", "left_anti")
     classified = fd.classify(pending, airline_ids)
-    batches = pending.select(F.col("batch_id").alias(st.LOAD_COLUMN)).distinct()
-    stored = st.read_store(spark, store_path, with_load=True).join(batches, st.LOAD_COLUMN, "left_anti")
-    candidates = classified.where(F.col("reason").isNull()).select("flight_id").distinct()
-    existing = rel.join_dimension(stored.select("flight_id"), candidates, "flight_id", how="left_semi")
+    batches = _checkpointed(pending.select("batch_id").distinct())
+    stored = st.read_store(spark, store_path, with_load=True).join(
+        batches.withColumnRenamed("batch_id", st.LOAD_COLUMN), st.LOAD_COLUMN, "left_anti")
+    existing = stored.select("flight_id", F.lit("existing_flight").alias("settled"))
+    refused = written_table(spark, quarantine_path, "flight_id bigint, reason string, batch_id bigint")
+    if refused is not None:
+        existing = existing.unionByName(
+            refused.where("reason = 'conflicting_tie'").join(batches, "batch_id", "left_anti")
+            .select("flight_id", F.lit("flight_in_conflict").alias("settled")))
+    existing = existing.join(classified.where(F.col("reason").isNull()).select("flight_id"), "flight_id", "left_semi")
     labeled = _checkpointed(label_feed(classified, existing))
 
     rejected = labeled.where(F.col("label") != "appended").select(*RAW_COLUMNS, F.col("label").alias("reason"))
     st.write_partitions(rejected, quarantine_path, "batch_id")
     winners = labeled.where(F.col("label") == "appended").dropDuplicates(["flight_id"])
-    appended = winners.select(*fd.as_flight_row(), F.col("batch_id").alias(st.LOAD_COLUMN))
-    st.write_partitions(appended, store_path, st.LOAD_COLUMN)
-    (pending.select("batch_id").distinct().write.mode("append").parquet(_ledger_path(store_path)))
+    appended = winners.select(*fd.as_flight_row(), F.col("batch_id").alias(st.LOAD_COLUMN),
+                              epoch_micros("received_at").alias(st.LOAD_TIME))
+    st.append_to_store(appended, store_path)
+    (batches.write.mode("append").parquet(_ledger_path(store_path)))
     return appended_flights(spark, store_path)
 
 
 def appended_flights(spark: SparkSession, store_path: str) -> DataFrame:
     """Flights the store holds from feed batches (not from its starting rows)."""
     df = st.read_store(spark, store_path, with_load=True)
-    return df.where(F.col(st.LOAD_COLUMN) != 0).drop(st.LOAD_COLUMN)
+    return df.where(F.col(st.LOAD_COLUMN).isNotNull()).drop(*st.LOAD_COLUMNS)
 
 
 # ---------------------------------------------------------------- upsert
@@ -227,19 +235,24 @@ def upsert_batches(spark: SparkSession, feed: DataFrame, store_path: str, airlin
     flight wins; stored rows without a valid feed version stay unchanged and
     nothing is deleted.  Invalid rows are quarantined with a reason.
 
-    The merged table is materialised in the checkpoint folder before it
-    replaces the store, because it is computed from the files it replaces.
-    Re-running the same batches reproduces the same table.
+    Every stored row keeps the position, batch and time of receipt, that it
+    came from, and gives way only to a later one: applying batches again, or an
+    old batch after a new one, changes nothing.  The merged table is written
+    beside the old one and takes its place at the end.
     """
     classified = fd.classify(feed, airline_ids)
     invalid = classified.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
     st.write_partitions(invalid, quarantine_path, "batch_id")
     latest = ver.latest_versions(classified.where(F.col("reason").isNull()))
-    updates = latest.select(*fd.as_flight_row("v."), F.col("v.k1").alias(st.LOAD_COLUMN))
+    update = latest.select(F.struct(*fd.as_flight_row("v."), F.col("v.k1").alias(st.LOAD_COLUMN),
+                                    F.col("v.k2").alias(st.LOAD_TIME)).alias("new"))
     stored = st.read_store(spark, store_path, with_load=True)
-    kept = rel.join_dimension(stored, updates.select("flight_id"), "flight_id", how="left_anti")
-    merged = _checkpointed(kept.unionByName(updates))
-    merged.write.mode("overwrite").partitionBy(st.LOAD_COLUMN).parquet(store_path)
+    old = stored.select(F.struct(*stored.columns).alias("old"))
+    position = lambda row: F.struct(*[F.coalesce(F.col(f"{row}.{c}"), F.lit(-(1 << 63))) for c in st.LOAD_COLUMNS])
+    keep_old = F.col("new").isNull() | (F.col("old").isNotNull() & (position("old") >= position("new")))
+    merged = (old.join(update, F.col("old.flight_id") == F.col("new.flight_id"), "full_outer")
+              .select(*[F.when(keep_old, F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in stored.columns]))
+    st.replace_store(merged, store_path)
     return st.read_store(spark, store_path)
 
 

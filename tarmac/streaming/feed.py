@@ -89,7 +89,7 @@ def apply(spark: SparkSession, work_dir: str, store_path: str) -> DataFrame:
     """
     p = _paths(work_dir)
     d = decisions(spark, work_dir)
-    base_ids = st.read_store(spark, store_path, with_load=True).where(F.col(st.LOAD_COLUMN) == 0).select("flight_id")
+    base_ids = st.read_store(spark, store_path, with_load=True).where(F.col(st.LOAD_COLUMN).isNull()).select("flight_id")
     candidates = d.select("flight_id")
     existing = rel.join_dimension(base_ids, candidates, "flight_id", how="left_semi").withColumn("_exists", F.lit(True))
     marked = d.join(existing, "flight_id", "left")
@@ -99,6 +99,11 @@ def apply(spark: SparkSession, work_dir: str, store_path: str) -> DataFrame:
     rejects = marked.where(F.col("reason").isNotNull()).select("flight_id", "reason")
     rejects.write.mode("overwrite").parquet(p["decided_rejects"])
     accepted = marked.where(F.col("reason").isNull())
-    rows = accepted.select(*fd.as_flight_row("lo."), F.col("lo.k1").alias(st.LOAD_COLUMN))
-    st.write_partitions(rows, store_path, st.LOAD_COLUMN)
-    return rows.drop(st.LOAD_COLUMN)
+    rows = accepted.select(*fd.as_flight_row("lo."), F.col("lo.k1").alias(st.LOAD_COLUMN), F.col("lo.k2").alias(st.LOAD_TIME))
+    stored = st.read_store(spark, store_path, with_load=True)
+    loaded = F.col(st.LOAD_COLUMN).isNotNull()
+    if stored.where(loaded).join(rows, ["flight_id", st.LOAD_COLUMN], "left_anti").isEmpty():
+        st.append_to_store(rows, store_path)
+    else:  # a flight stored earlier has been rejected since, or has an earlier version
+        st.replace_store(stored.where(~loaded).unionByName(rows), store_path)
+    return rows.drop(*st.LOAD_COLUMNS)

@@ -97,6 +97,40 @@ def test_upsert_latest_valid_version_wins(spark, setup):
     assert rerun == merged
 
 
+def test_one_run_equals_a_run_per_batch(spark, setup, scratch):
+    feed, store, airline_ids, quarantine = setup
+    # Made up: batch 2 has one more row of flight 304, whose earliest rows conflict in batch 1; batch 0 has a stored flight.
+    more = spark.createDataFrame([(2, T3, 304, 1, "alder", "cove", DEP, ARR, "310"),
+                                  (0, T1, 100, 1, "alder", "cove", DEP, ARR, "1")], FLIGHT_INSERTS)
+    feed = feed.unionByName(more)
+    other = os.path.join(scratch, "together")
+    st.create_store(st.read_store(spark, store), other)
+    for batch in (0, 1, 2):
+        ingest.ingest_batches(spark, feed.where(F.col("batch_id") == batch), store, airline_ids, quarantine)
+    ingest.ingest_batches(spark, feed, other, airline_ids, quarantine + "_together")
+    stored = as_dict(st.read_store(spark, store))
+    assert stored == as_dict(st.read_store(spark, other))
+    assert set(stored) == {100, 101, 200, 303, 305} and str(stored[100]["price"]) == "450.00"
+
+
+def test_an_old_batch_applied_again_changes_nothing(spark, setup):
+    feed, store, airline_ids, quarantine = setup
+    prices = []
+    for batch in (1, 2, 1):
+        merged = ingest.upsert_batches(spark, feed.where(F.col("batch_id") == batch), store, airline_ids, quarantine)
+        prices.append(str(as_dict(merged)[200]["price"]))
+    assert prices == ["600.00", "700.00", "700.00"]
+
+
+def test_a_failed_replacement_leaves_the_table(spark, setup):
+    _, store, _, _ = setup
+    before = as_dict(st.read_store(spark, store))
+    broken = st.read_store(spark, store, with_load=True).withColumn("price", F.raise_error(F.lit("lost")).cast("decimal(10,2)"))
+    with pytest.raises(Exception, match="lost"):
+        st.replace_store(broken, store)
+    assert as_dict(st.read_store(spark, store)) == before
+
+
 def test_append_batches_keeps_every_row(spark, scratch):
     # Flight rows made up for the test, one of them repeated.
     rows = [(1, 1, "a", "b", dt.datetime(2026, 1, 1, 10), None, "10.50"),

@@ -9,7 +9,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.near_duplicates import connected_components, near_duplicate_groups
+from tarmac.operators.components import connected_components
+from tarmac.operators.near_duplicates import near_duplicate_groups
 
 VOCAB = [f"w{i}" for i in range(400)]
 
@@ -82,12 +83,12 @@ def test_groups_match_exhaustive_comparison(spark):
 
 
 def test_connected_components_on_a_long_chain(spark):
-    edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 101), (200, 250)]
+    edges = [(i, i + 1) for i in range(1, 200)] + [(1000, 1001), (1002, 1001), (2000, 2500)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    labels = {r["node"]: r["label"] for r in connected_components(df, checkpoint_every=2).collect()}
-    assert {n: labels[n] for n in range(1, 41)} == {n: 1 for n in range(1, 41)}
-    assert labels[100] == labels[101] == labels[102] == 100
-    assert labels[200] == labels[250] == 200
+    labels = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert {n: labels[n] for n in range(1, 201)} == {n: 1 for n in range(1, 201)}
+    assert labels[1000] == labels[1001] == labels[1002] == 1000
+    assert labels[2000] == labels[2500] == 2000
 
 
 def test_exact_copies_alone_are_not_near_copies(spark):
