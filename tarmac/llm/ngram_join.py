@@ -216,9 +216,8 @@ class InvertedLists:
 
     def partners(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Members whose overlap with ``query`` makes a Jaccard similarity of ``percent`` or more."""
-        at = np.searchsorted(self.token, query)
-        at = at[at < len(self.token)]
-        at = at[np.isin(self.token[at], query, assume_unique=True)]
+        at = np.minimum(np.searchsorted(self.token, query), len(self.token) - 1)
+        at = at[self.token[at] == query]
         need = int(least_overlap(len(query), percent))
         if len(at) < need:
             return np.zeros(0, np.int64)
