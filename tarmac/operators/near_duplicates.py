@@ -26,7 +26,13 @@ hashes of candidate pairs cross the network.
    two shingle-hash sets, taken from the checkpointed rows for the
    candidates' ids only (a broadcast filter when the id list passes the
    measured size check).
-5. Groups are the connected components of verified edges, however long
+5. Where many texts share a template, a bucket holds texts unlike its anchors,
+   and two of them may be near copies of each other.  All members of such
+   buckets are compared again through their rarest shingles: of n shingles,
+   the n - ceil(threshold * n) + 1 that the fewest of these texts hold.  Two
+   texts at the threshold always share one of those, and a template's shingles
+   are not among them.
+6. Groups are the connected components of verified edges, however long
    their chains.
 """
 
@@ -92,6 +98,34 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def anchor_links(members: DataFrame) -> DataFrame:
+    """(bucket, n, tid, anchor): each member of a bucket of n with the smallest and the largest other one."""
+    anchors = members.groupBy("bucket").agg(F.min("tid").alias("first"), F.max("tid").alias("last"),
+                                            F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (members.join(anchors, "bucket").select("bucket", "n", "tid", F.explode(F.array("first", "last")).alias("anchor"))
+            .where("tid != anchor"))
+
+
+def compared(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """(tid, anchor, alike): the exact similarity of every distinct pair of ``links``."""
+    a = sets.select(F.col("id").alias("tid"), F.col("sh").alias("sh_a"))
+    b = sets.select(F.col("id").alias("anchor"), F.col("sh").alias("sh_b"))
+    return (links.select("tid", "anchor").distinct().join(a, "tid").join(b, "anchor")
+            .select("tid", "anchor", jaccard(F.col("sh_a"), F.col("sh_b")).alias("alike")))
+
+
+def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """(tid, bucket): for every text the shingles of which two texts at ``threshold`` share at least one."""
+    flat = sets.select("id", F.explode("sh").alias("bucket"))
+    spread = flat.groupBy("bucket").agg(F.count(F.lit(1)).alias("held_by"))
+    ranked = flat.join(spread, "bucket").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("held_by", "bucket"))).alias("ranked"))
+    n = F.size("ranked")
+    enough = (n - F.ceil(F.round(n * F.lit(threshold), 6)) + 1).cast("int")
+    return ranked.select(F.col("id").alias("tid"), F.explode(F.slice("ranked", F.lit(1), enough)).alias("_s")).select(
+        "tid", "_s.bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                           shingle_words: int = 3, bands: int = 16, rows: int = 4) -> DataFrame:
     """Groups of texts whose shingle sets have Jaccard similarity of at least
@@ -112,21 +146,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
     sigs = minhash_signatures(keyed.select("id", "sh"), "id", "sh", bands * rows).join(
         heads.select(F.col("tid").alias("id")), "id", "left_semi")
 
-    band_rows = sigs.select(F.col("id").alias("tid"), F.posexplode(F.array(*[
-        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    anchors = band_rows.groupBy("band", "bucket").agg(F.min("tid").alias("first"), F.max("tid").alias("last"),
-                                                      F.count(F.lit(1)).alias("n"))
-    linked = band_rows.join(anchors.where(F.col("n") > 1), ["band", "bucket"]).select(
-        "tid", F.explode(F.array("first", "last")).alias("anchor"))
-    cand = (linked.where(F.col("tid") != F.col("anchor"))
-            .select(F.col("tid").alias("src"), F.col("anchor").alias("dst")).distinct())
-    cand = cand.checkpoint(eager=True)
-    ends = cand.select(F.col("src").alias("id")).union(cand.select(F.col("dst").alias("id"))).distinct()
-    sets = join_dimension(keyed.select("id", "sh"), ends, "id", how="left_semi").checkpoint(eager=True)
-    a = sets.select(F.col("id").alias("src"), F.col("sh").alias("sh_a"))
-    b = sets.select(F.col("id").alias("dst"), F.col("sh").alias("sh_b"))
-    edges = cand.join(a, "src").join(b, "dst").where(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold).select(
-        "src", "dst")
+    members = sigs.select(F.col("id").alias("tid"), F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("bucket"))
+    links = anchor_links(members).checkpoint(eager=True)
+    # Every member of a bucket is linked to an anchor, the anchors to each other.
+    sets = join_dimension(keyed.select("id", "sh"), links.select(F.col("tid").alias("id")).distinct(), "id",
+                          how="left_semi").checkpoint(eager=True)
+    first = compared(links, sets).checkpoint(eager=True)
+    unlike = first.where(F.col("alike") < threshold).select("tid", "anchor")
+    # Buckets of up to three texts are compared completely by their anchors.
+    open_buckets = links.where("n > 3").join(unlike, ["tid", "anchor"], "left_semi").select("bucket").distinct()
+    unsettled = links.join(open_buckets, "bucket", "left_semi").select(F.col("tid").alias("id")).distinct()
+    again = sets.join(unsettled, "id", "left_semi").checkpoint(eager=True)
+    second = compared(anchor_links(rarest_shingles(again, threshold)), again)
+    edges = first.unionByName(second).where(F.col("alike") >= threshold).select(
+        F.col("tid").alias("src"), F.col("anchor").alias("dst"))
     comps = connected_components(edges)
     members = keyed.select("id", "digest").join(heads, "digest").join(
         comps.select(F.col("node").alias("tid"), F.col("component").alias("label")), "tid")

@@ -4,8 +4,7 @@ A version is ordered by (batch_id, received_at).  The earliest and latest
 versions are found with ``min``/``max`` over structs whose leading fields are
 the ordering, so the choice is a plain aggregation: partial results combine
 map-side, a key re-sent many times never piles up in one task, and the
-result does not depend on the order rows arrive in (which is what lets the
-streaming job reach the same answer as the batch job).
+result does not depend on the order rows arrive in.
 
 To detect a tie between *different* rows at the earliest position, a second
 aggregate orders by the negated position and then by content: it lands on the
@@ -30,24 +29,14 @@ def _content_fields() -> list[Column]:
     return [F.col(c).alias(c) for c in CONTENT_COLUMNS]
 
 
-def earliest_version_aggs() -> list[Column]:
-    """Aggregates giving ``lo`` (earliest position, smallest content) and
-    ``hi`` (earliest position, largest content) per group."""
+def earliest_versions(rows: DataFrame, key: str = "flight_id") -> DataFrame:
+    """Per key: ``lo`` (earliest position, smallest content), ``hi`` (earliest
+    position, largest content) and ``conflict`` (differing rows tie earliest)."""
     lo = F.min(F.struct(F.col("batch_id").alias("k1"), _received_micros().alias("k2"), *_content_fields()))
     hi = F.max(F.struct((-F.col("batch_id")).alias("k1"), (-_received_micros()).alias("k2"), *_content_fields()))
-    return [lo.alias("lo"), hi.alias("hi")]
-
-
-def earliest_versions(rows: DataFrame, key: str = "flight_id") -> DataFrame:
-    """Per key: ``lo``, ``hi`` and ``conflict`` (differing rows tie earliest)."""
-    agg = rows.groupBy(key).agg(*earliest_version_aggs())
-    return with_conflict(agg)
-
-
-def with_conflict(agg: DataFrame) -> DataFrame:
-    lo_content = F.struct(*[F.col(f"lo.{c}") for c in CONTENT_COLUMNS])
-    hi_content = F.struct(*[F.col(f"hi.{c}") for c in CONTENT_COLUMNS])
-    return agg.withColumn("conflict", ~lo_content.eqNullSafe(hi_content))
+    content = lambda version: F.struct(*[F.col(f"{version}.{c}") for c in CONTENT_COLUMNS])
+    return rows.groupBy(key).agg(lo.alias("lo"), hi.alias("hi")).withColumn(
+        "conflict", ~content("lo").eqNullSafe(content("hi")))
 
 
 def latest_versions(rows: DataFrame, key: str = "flight_id") -> DataFrame:

@@ -176,6 +176,18 @@ def label_feed(classified: DataFrame, existing_ids: DataFrame) -> DataFrame:
     return joined.withColumn("label", label)
 
 
+def refused_rows(labeled: DataFrame) -> DataFrame:
+    """The feed rows as sent that are not appended, each with its reason."""
+    return labeled.where(F.col("label") != "appended").select(*RAW_COLUMNS, F.col("label").alias("reason"))
+
+
+def accepted_rows(labeled: DataFrame) -> DataFrame:
+    """One typed flights row per appended flight, with the batch and time it was received."""
+    winners = labeled.where(F.col("label") == "appended").dropDuplicates(["flight_id"])
+    return winners.select(*fd.as_flight_row(), F.col("batch_id").alias(st.LOAD_COLUMN),
+                          epoch_micros("received_at").alias(st.LOAD_TIME))
+
+
 def ingest_batches(spark: SparkSession, feed: DataFrame, store_path: str, airline_ids: DataFrame,
                    quarantine_path: str) -> DataFrame:
     """Append each valid new flight of the not-yet-applied feed batches once.
@@ -212,12 +224,8 @@ def ingest_batches(spark: SparkSession, feed: DataFrame, store_path: str, airlin
     existing = existing.join(classified.where(F.col("reason").isNull()).select("flight_id"), "flight_id", "left_semi")
     labeled = _checkpointed(label_feed(classified, existing))
 
-    rejected = labeled.where(F.col("label") != "appended").select(*RAW_COLUMNS, F.col("label").alias("reason"))
-    st.write_partitions(rejected, quarantine_path, "batch_id")
-    winners = labeled.where(F.col("label") == "appended").dropDuplicates(["flight_id"])
-    appended = winners.select(*fd.as_flight_row(), F.col("batch_id").alias(st.LOAD_COLUMN),
-                              epoch_micros("received_at").alias(st.LOAD_TIME))
-    st.append_to_store(appended, store_path)
+    st.write_partitions(refused_rows(labeled), quarantine_path, "batch_id")
+    st.append_to_store(accepted_rows(labeled), store_path)
     (batches.write.mode("append").parquet(_ledger_path(store_path)))
     return appended_flights(spark, store_path)
 

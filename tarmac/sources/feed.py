@@ -90,11 +90,6 @@ def classify(feed: DataFrame, airline_ids: DataFrame) -> DataFrame:
     return joined.withColumn("reason", rejection_reason(F.col("_known_id").isNotNull())).drop("_known_id")
 
 
-def content_struct() -> Column:
-    """The row content that decides whether two feed rows are copies."""
-    return F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
-
-
 def as_flight_row(prefix: str = "") -> list[Column]:
     """Typed flights columns from a decided feed row (strings as sent)."""
     p = prefix

@@ -1,19 +1,14 @@
 """The insert feed as a stream: append valid new flights exactly once.
 
-Two streaming queries read the landing folder with the declared raw schema:
-
-* ``quarantine`` writes invalid rows, with a reason, through the file sink
-  (exactly-once by its commit log);
-* ``versions`` keeps, per flight_id, the earliest-version aggregates of
-  ``operators.versions`` in streaming state (update mode) and writes each
-  epoch's changed keys to ``versions/epoch=<id>`` with overwrite, so a replayed
-  epoch rewrites the same folder.
-
-Because those aggregates are a min and a max, they do not depend on arrival
-order: late rows, re-sent rows and a restart at any point (the checkpoint
-replays the unfinished epoch) all reach the same final state.  ``apply``
-reduces the written epochs to one decision per flight and writes the new
-flights into the store by dynamic partition overwrite, which is idempotent.
+The streaming query checks every row as it arrives and keeps it, with the rule
+it breaks if any, in the ``received`` table through the file sink, whose commit
+log takes each row exactly once over any restart.  It holds no state.
+
+``apply`` decides on all rows received so far, by the same rules as the batch
+job (``plans.ingest.label_feed``), so the store and the quarantine table do not
+depend on how rows were split over files, epochs or earlier calls.  A flight
+that an earlier call stored leaves the store when a row arrives that rules it
+out, and only batches with changed rows are written.
 """
 
 from __future__ import annotations
@@ -23,19 +18,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructType
 
-from tarmac.operators import relational as rel
-from tarmac.operators import versions as ver
+from tarmac.plans import ingest
+from tarmac.session import checkpoint_dir
 from tarmac.sources import feed as fd
 from tarmac.sources import store as st
 from tarmac.sources.tables import FLIGHT_INSERTS
 
-RAW_COLUMNS = [f.name for f in FLIGHT_INSERTS.fields]
+RECEIVED = StructType([*FLIGHT_INSERTS.fields]).add("reason", StringType())
 
 
-def _paths(work_dir: str) -> dict[str, str]:
-    return {name: os.path.join(work_dir, name) for name in
-            ("versions", "quarantine", "decided_rejects", "ckpt_versions", "ckpt_quarantine")}
+def _path(work_dir: str, name: str) -> str:
+    return os.path.join(work_dir, name)
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -45,65 +40,35 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 
 
 def start(spark: SparkSession, landing_dir: str, work_dir: str, airline_ids: DataFrame,
-          available_now: bool = True, max_files_per_trigger: int = 1) -> list[StreamingQuery]:
-    """Start both streaming queries; they resume from their checkpoints."""
-    p = _paths(work_dir)
-    classified = fd.classify(read_feed_stream(spark, landing_dir, max_files_per_trigger), airline_ids)
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
-
-    invalid = classified.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
-    q_bad = trigger(invalid.writeStream.format("parquet").option("path", p["quarantine"])
-                    .option("checkpointLocation", p["ckpt_quarantine"]).outputMode("append")).start()
-
-    valid = classified.where(F.col("reason").isNull())
-    versions = valid.groupBy("flight_id").agg(*ver.earliest_version_aggs())
-
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(p["versions"], f"epoch={epoch_id}"))
-
-    q_ver = trigger(versions.writeStream.foreachBatch(write_epoch)
-                    .option("checkpointLocation", p["ckpt_versions"]).outputMode("update")).start()
-    return [q_bad, q_ver]
-
-
-def run_to_end(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
-
-
-def decisions(spark: SparkSession, work_dir: str) -> DataFrame:
-    """One decision per flight_id from every epoch written so far: the min of
-    all ``lo`` and the max of all ``hi`` are the aggregates over all rows."""
-    v = spark.read.parquet(_paths(work_dir)["versions"])
-    agg = v.groupBy("flight_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return ver.with_conflict(agg)
+          available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the streaming query; it resumes from its checkpoint."""
+    checked = fd.classify(read_feed_stream(spark, landing_dir, max_files_per_trigger), airline_ids)
+    writer = (checked.select(*RECEIVED.fieldNames()).writeStream.format("parquet").outputMode("append")
+              .option("path", _path(work_dir, "received")).option("checkpointLocation", _path(work_dir, "checkpoint")))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")).start()
 
 
 def apply(spark: SparkSession, work_dir: str, store_path: str) -> DataFrame:
-    """Write the stream's new flights into the store and return them.
+    """Bring the store in line with all rows received so far and return the stream's flights.
 
-    A flight already among the store's starting rows is rejected, as is a
-    flight whose earliest rows conflict; those decisions go to a side table.
+    Every row that is not appended goes, as it was sent and with a reason, to
+    the ``quarantine`` table in the work folder.
     """
-    p = _paths(work_dir)
-    d = decisions(spark, work_dir)
-    base_ids = st.read_store(spark, store_path, with_load=True).where(F.col(st.LOAD_COLUMN).isNull()).select("flight_id")
-    candidates = d.select("flight_id")
-    existing = rel.join_dimension(base_ids, candidates, "flight_id", how="left_semi").withColumn("_exists", F.lit(True))
-    marked = d.join(existing, "flight_id", "left")
-    reason = (F.when(F.col("_exists").isNotNull(), F.lit("existing_flight"))
-              .when(F.col("conflict"), F.lit("conflicting_tie")))
-    marked = marked.withColumn("reason", reason)
-    rejects = marked.where(F.col("reason").isNotNull()).select("flight_id", "reason")
-    rejects.write.mode("overwrite").parquet(p["decided_rejects"])
-    accepted = marked.where(F.col("reason").isNull())
-    rows = accepted.select(*fd.as_flight_row("lo."), F.col("lo.k1").alias(st.LOAD_COLUMN), F.col("lo.k2").alias(st.LOAD_TIME))
+    checkpoint_dir(spark)
+    received = spark.read.schema(RECEIVED).parquet(_path(work_dir, "received"))
     stored = st.read_store(spark, store_path, with_load=True)
     loaded = F.col(st.LOAD_COLUMN).isNotNull()
-    if stored.where(loaded).join(rows, ["flight_id", st.LOAD_COLUMN], "left_anti").isEmpty():
-        st.append_to_store(rows, store_path)
-    else:  # a flight stored earlier has been rejected since, or has an earlier version
-        st.replace_store(stored.where(~loaded).unionByName(rows), store_path)
-    return rows.drop(*st.LOAD_COLUMNS)
+    existing = (stored.where(~loaded).select("flight_id", F.lit("existing_flight").alias("settled"))
+                .join(received.where("reason is null").select("flight_id"), "flight_id", "left_semi"))
+    labeled = ingest.label_feed(received, existing).checkpoint()
+    ingest.refused_rows(labeled).write.mode("overwrite").parquet(_path(work_dir, "quarantine"))
+
+    flights = ingest.accepted_rows(labeled)
+    version = ["flight_id", *st.LOAD_COLUMNS]
+    held = stored.where(loaded)
+    if held.join(flights, version, "left_anti").isEmpty():
+        changed = flights.join(held, version, "left_anti").select(st.LOAD_COLUMN).distinct().checkpoint()
+        st.append_to_store(flights.join(changed, st.LOAD_COLUMN, "left_semi"), store_path)
+    else:  # a flight stored earlier has been ruled out since, or has an earlier version
+        st.replace_store(stored.where(~loaded).unionByName(flights), store_path)
+    return flights.drop(*st.LOAD_COLUMNS)

@@ -82,6 +82,26 @@ def test_groups_match_exhaustive_comparison(spark):
     assert got == want
 
 
+def test_near_copies_among_texts_of_one_template_match_exhaustive_comparison(spark):
+    rng = random.Random(11)
+    template = [f"t{i}" for i in range(45)]
+    docs = []
+    for _ in range(330):
+        text = template + [f"v{rng.randrange(5000)}" for _ in range(22)]
+        docs.append(text)
+        if rng.random() < 0.3:
+            near = list(text)
+            near[rng.randrange(45, len(near))] = "changed"
+            docs.append(near)
+    rng.shuffle(docs)
+    docs = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    got = {r["id"]: (r["group_id"], r["n_members"], r["n_texts"])
+           for r in near_duplicate_groups(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()}
+    want = brute_force_groups(docs)
+    assert len(want) > 150
+    assert got == want
+
+
 def test_connected_components_on_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 200)] + [(1000, 1001), (1002, 1001), (2000, 2500)]
     df = spark.createDataFrame(edges, "src long, dst long")

@@ -52,12 +52,30 @@ def test_feed_stream_with_restart_equals_batch_ingest(spark, scratch):
     store = new_store(spark, work)
     # The second drop holds a row received before rows of the first (late).
     deliver(feed.where("batch_id = 1 AND received_at > '2026-03-01 08:00:00'"), landing, "d1")
-    feed_stream.run_to_end(feed_stream.start(spark, landing, work, airline_ids))
+    feed_stream.start(spark, landing, work, airline_ids).awaitTermination()
     deliver(feed.where("batch_id = 2 OR received_at <= '2026-03-01 08:00:00'"), landing, "d2")
-    feed_stream.run_to_end(feed_stream.start(spark, landing, work, airline_ids))
+    feed_stream.start(spark, landing, work, airline_ids).awaitTermination()
     got = feed_stream.apply(spark, work, store)
     assert rows(got) == want
     assert rows(feed_stream.apply(spark, work, store)) == want
+    assert rows(spark.read.parquet(os.path.join(work, "quarantine"))) == rows(
+        spark.read.parquet(os.path.join(scratch, "batch_quarantine")).select(*FLIGHT_INSERTS.fieldNames(), "reason"))
+
+
+def test_applying_after_every_part_of_a_batch_ends_with_the_same_store(spark, scratch):
+    feed = spark.createDataFrame(FEED, FLIGHT_INSERTS)
+    airline_ids = spark.createDataFrame([(1,), (2,)], "airline_id long")
+    want = rows(ingest.ingest_batches(spark, feed, new_store(spark, os.path.join(scratch, "batch")), airline_ids,
+                                      os.path.join(scratch, "batch_quarantine")))
+    work = os.path.join(scratch, "stream")
+    store = new_store(spark, work)
+    # Flight 304 is stored after the second part; the third brings the row that ties with it.
+    for i, part in enumerate(["batch_id = 2", "batch_id = 1 and price != '350'", "price = '350'"]):
+        deliver(feed.where(part), os.path.join(work, "landing"), f"d{i}")
+        feed_stream.start(spark, os.path.join(work, "landing"), work, airline_ids).awaitTermination()
+        got = rows(feed_stream.apply(spark, work, store))
+        assert (304 in {r[0] for r in got}) == (i == 1)
+    assert got == want == rows(ingest.appended_flights(spark, store))
 
 
 def made_up_observations():
