@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import epoch_micros
+from tarmac.session import checkpoint_dir
 
 # Width of the order-column ranges used to number rows inside huge groups.
 ROW_NUMBER_RANGE = 1 << 20
@@ -33,14 +34,6 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def join_back(df: DataFrame, table: DataFrame, cols: Sequence[str], new_cols: Sequence[str]) -> DataFrame:
     """Attach ``new_cols`` of ``table`` to ``df`` by null-safe equality on ``cols``."""
     renamed = table.select(*[F.col(c).alias(f"_k_{c}") for c in cols], *new_cols)
@@ -106,41 +99,34 @@ def top_one_per_group(df: DataFrame, keys: str | Sequence[str], value: str, tieb
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [tiebreak, value, *carry]])
 
 
-def surplus_copies_keep_min(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Rows of each copy set (equal ``keys``, NULL equal to NULL) other than the
-    one with the smallest ``id_col``."""
-    firsts = df.groupBy(*keys).agg(F.min(id_col).alias("_first"))
-    joined = join_back(df, firsts, list(keys), ["_first"])
-    return joined.where(F.col(id_col) != F.col("_first")).drop("_first")
+def with_first_copy(df: DataFrame, keys: Sequence[str], id_col: str, out: str = "_first") -> DataFrame:
+    """``df`` with the smallest ``id_col`` of each row's copy set (equal ``keys``, NULL equal to NULL).
+
+    Grouping and joining on one struct compares NULL fields as equal with plain
+    equality, so the join reuses the partitioning of the aggregate.
+    """
+    keyed = df.withColumn("_key", F.struct(*keys))
+    firsts = keyed.groupBy("_key").agg(F.min(id_col).alias(out))
+    return keyed.join(firsts, "_key").drop("_key")
 
 
-def keep_min_per_copy_set(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """The complement: one row per copy set, the one with the smallest id."""
-    firsts = df.groupBy(*keys).agg(F.min(id_col).alias("_first"))
-    joined = join_back(df, firsts, list(keys), ["_first"])
-    return joined.where(F.col(id_col) == F.col("_first")).drop("_first")
+def surplus_copies_keep_min(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Rows of each copy set other than the one with the smallest ``id_col``."""
+    return with_first_copy(df, keys, id_col).where(F.col(id_col) != F.col("_first")).drop("_first")
 
 
 def surplus_copies_keep_max(df: DataFrame, keys: Sequence[str], id_col: str, out: str = "rnk",
                             range_width: int = ROW_NUMBER_RANGE) -> DataFrame:
     """Rows of each copy set numbered by descending id, without the first.
 
-    Only sets with more than one row are numbered; their keys are found with a
-    map-side-combined count, so singletons never reach the windows.
+    Rows of sets with more than one row are found once, with a map-side-combined
+    count, and checkpointed; only they reach the windows.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
-    repeated = _semi_null_safe(df, sizes, keys)
-    numbered = group_number_desc(repeated, list(keys), id_col, out, range_width)
-    return numbered.where(F.col(out) > 1)
-
-
-def _semi_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
-    cond = None
-    for c in keys:
-        part = df[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = part if cond is None else cond & part
-    return df.join(renamed, cond, "left_semi")
+    checkpoint_dir(df.sparkSession)
+    keyed = df.withColumn("_key", F.struct(*keys))
+    repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    copies = keyed.join(repeated, "_key", "left_semi").drop("_key").checkpoint()
+    return group_number_desc(copies, list(keys), id_col, out, range_width).where(F.col(out) > 1)
 
 
 def running_product(df: DataFrame, keys: str | Sequence[str], ts: str, tiebreak: str, factor: Column,

@@ -311,13 +311,9 @@ FROM flights GROUP BY airline_id
 def destinations_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airline_id, the sorted distinct destinations and how many."""
     f = _flights(spark, tables_dir).select("airline_id", "destination")
-    out = rel.collect_distinct_sorted(f.where(F.col("destination").isNotNull()), "airline_id",
-                                      "destination", "destinations", "n_destinations")
-    ids = f.select("airline_id").distinct()
-    joined = ids.join(out, ids["airline_id"].eqNullSafe(out["airline_id"]), "left").select(
-        ids["airline_id"], F.coalesce(out["n_destinations"], F.lit(0).cast("bigint")).alias("n_destinations"),
-        F.coalesce(out["destinations"], F.array().cast("array<string>")).alias("destinations"))
-    return joined
+    # NULL destinations stay in, so that an airline without any other keeps its row; lists leave them out.
+    return rel.collect_distinct_sorted(f, "airline_id", "destination", "destinations", "n_destinations").select(
+        "airline_id", "n_destinations", "destinations")
 
 
 DESTINATIONS_BY_AIRLINE_SQL = """

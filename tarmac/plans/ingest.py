@@ -271,8 +271,7 @@ def dedupe_schedules(flights: DataFrame, out_path: str) -> DataFrame:
     ``copy_status=kept`` and ``copy_status=removed``, each file sorted by
     flight_id (within its task) so key lookups skip row groups.  Returns the
     cleaned table."""
-    firsts = flights.groupBy(*COPY_KEYS).agg(F.min("flight_id").alias("_first"))
-    joined = win.join_back(flights, firsts, COPY_KEYS, ["_first"])
+    joined = win.with_first_copy(flights, COPY_KEYS, "flight_id")
     status = F.when(F.col("flight_id") == F.col("_first"), F.lit("kept")).otherwise(F.lit("removed"))
     joined.withColumn("copy_status", status).drop("_first").sortWithinPartitions(
         "copy_status", "flight_id").write.mode("overwrite").partitionBy(

@@ -332,9 +332,9 @@ def review_scores_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     airlines; NULL or unmatched ids drop out)."""
     r = _reviews(spark, tables_dir).select("flight_id", "rating").where(F.col("flight_id").isNotNull())
     f = read_table(spark, tables_dir, "flights").select("flight_id", "airline_id")
-    # Reviewed flights only: the distinct reviewed ids filter the flights scan
-    # (broadcast when measured small) before the fact-to-fact join.
-    f = rel.join_dimension(f, r.select("flight_id").distinct(), "flight_id", how="left_semi")
+    # Reviewed flights only.  Adaptive execution broadcasts their ids if they
+    # turn out to be few.
+    f = f.join(r.select("flight_id").distinct(), "flight_id", "left_semi")
     a = read_table(spark, tables_dir, "airlines").select("airline_id", "airline_name")
     j = rel.join_dimension(r.join(f, "flight_id"), a, "airline_id")
     return j.groupBy("airline_name").agg(F.count(F.lit(1)).alias("n_reviews"),

@@ -80,10 +80,9 @@ def cabin_load_by_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_maps"), F.coalesce(F.sum("_kg"), F.lit(0).cast("bigint")).alias("total_kg"),
         F.coalesce(F.sum("_occ"), F.lit(0)).cast("bigint").alias("occupied"))
     flights = read_table(spark, tables_dir, "flights").select("flight_id", "airline_id")
-    # Only the flights that have seat maps are looked up: their ids filter the
-    # flights scan (broadcast when the id list is measured small), so the
-    # large flights table is not shuffled whole for the join.
-    wanted = rel.join_dimension(flights, load.select("flight_id"), "flight_id", how="left_semi")
+    # Only the flights that have seat maps are looked up.  Adaptive execution
+    # broadcasts their ids if they turn out to be few.
+    wanted = flights.join(load.select("flight_id"), "flight_id", "left_semi")
     return load.join(wanted, "flight_id", "left").select(
         "flight_id", "airline_id", "n_maps", "total_kg", "occupied")
 

@@ -3,6 +3,7 @@ the Parquet scan."""
 
 import pytest
 
+from tarmac.operators import relational
 from tarmac.plans import flights, reviews, seats
 from tests.test_sql_agreement import PAIRS
 
@@ -50,3 +51,23 @@ def test_flights_are_filtered_by_referenced_ids_before_fact_joins(spark, small_t
         df.write.format("noop").mode("overwrite").save()
         plan = plan_text(df)
         assert "LeftSemi" in plan and "BroadcastHashJoin" in plan, job.__name__
+
+
+def test_copy_sets_and_distinct_lists_read_and_shuffle_flights_once_per_need(spark, small_tables):
+    """Without static broadcasts, as on tables too large for them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job, scans, shuffles in ((flights.repeated_schedules_keep_first, 2, 2), (flights.destinations_by_airline, 1, 2)):
+            plan = plan_text(job(spark, small_tables))
+            assert plan.count("FileScan") <= scans, job.__name__
+            assert plan.count("Exchange hashpartitioning") <= shuffles, job.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_building_fact_joins_scans_no_fact_table(spark, small_tables, monkeypatch):
+    measured = []
+    monkeypatch.setattr(relational, "fits_broadcast", lambda df, *bounds: measured.append(df.columns) or True)
+    seats.cabin_load_by_flight(spark, small_tables)
+    reviews.review_scores_by_airline(spark, small_tables)
+    assert measured == [["airline_id", "airline_name"]]

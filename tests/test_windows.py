@@ -65,7 +65,7 @@ def test_surplus_copies(rows):
     w_first = Window.partitionBy(*keys).orderBy("id")
     firsts = rows.select("id", F.row_number().over(w_first).alias("n"))
     assert sorted_rows(got_first) == sorted_rows(firsts.where("n > 1").select("id"))
-    kept = win.keep_min_per_copy_set(rows, keys, "id").select("id")
+    kept = win.with_first_copy(rows, keys, "id").where("id = _first").select("id")
     assert sorted_rows(kept) == sorted_rows(firsts.where("n = 1").select("id"))
 
 
