@@ -111,7 +111,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("key", *m.span()) for m in BASE64.finditer(text) if decoded_key(m[0])]
+    for m in BASE64.finditer(text):
+        # The line after a key in one line may be ordinary words.
+        line = re.match(r"[^\r\n]*", m[0])[0]
+        key = next((c for c in (m[0], line) if decoded_key(c)), None)
+        if key:
+            found.append(("key", m.start(), m.start() + len(key)))
     found += [("key", *m.span()) for m in HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     found += [("signed", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]

@@ -149,3 +149,11 @@ def test_toxic_words_are_learned(spark):
     found = collections.Counter((r.doc_id in range(160, 220), r.evidence >= model.limit)
                                 for r in toxicity.evidence(docs, model).collect())
     assert found[(True, True)] >= 57 and found[(False, True)] <= 3
+
+
+def test_a_key_in_one_line_is_found_before_a_line_of_words():
+    # Made up: a key structure with zeros for its 32 secret bytes.
+    key = base64.b64encode(bytes([0x30, 37, 0x02, 1, 1, 0x04, 32]) + bytes(32)).decode().rstrip("=")
+    for after in ("", "\n", "\nplain words", "\n\nplain"):
+        found = [s for s in secret_scan.find_secrets("see " + key + after) if s[0] == "key"]
+        assert found == [("key", 4, 4 + len(key))], after
