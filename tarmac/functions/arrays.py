@@ -12,42 +12,18 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def size_or_null(col: str | Column) -> Column:
-    c = _c(col)
-    return F.when(c.isNotNull(), F.size(c))
-
-
 def element(col: str | Column, pos: int) -> Column:
     """Element at a 0-based position; negative counts from the end."""
     c = _c(col)
     return F.get(c, F.lit(pos)) if pos >= 0 else F.try_element_at(c, F.lit(pos))
 
 
-def half_open_slice(col: str | Column, start: int, stop: int) -> Column:
-    """Elements at positions ``start`` up to, not including, ``stop`` (both
-    non-negative), cut to the array's bounds."""
-    c = _c(col)
-    length = F.greatest(F.least(F.size(c), F.lit(stop)) - F.lit(start), F.lit(0))
-    return F.when(c.isNotNull(), F.slice(c, F.lit(start + 1), length))
-
-
 def extend(col: str | Column, other: str | Column) -> Column:
     """All elements of ``other`` appended in order; a NULL ``other`` adds none."""
     c, o = _c(col), _c(other)
     return F.when(o.isNull(), c).otherwise(F.concat(c, o))
 
 
-def insert_before(col: str | Column, pos: int, value: Column) -> Column:
-    """Insert before 0-based ``pos``; past the end it appends, with no padding."""
-    c = _c(col)
-    return F.array_insert(c, F.least(F.size(c), F.lit(pos)) + 1, value)
-
-
-def set_at(col: str | Column, pos: int, value: Column) -> Column:
-    """Overwrite the element at 0-based ``pos``; unchanged when out of range."""
-    return F.transform(_c(col), lambda x, j: F.when(j == pos, value).otherwise(x))
-
-
 def remove_first(col: str | Column, value: Column) -> Column:
     """Drop only the first element equal to ``value``."""
     c = _c(col)
@@ -55,14 +31,6 @@ def remove_first(col: str | Column, value: Column) -> Column:
     return F.filter(c, lambda x, j: j + 1 != first)
 
 
-def pop_last(col: str | Column) -> tuple[Column, Column]:
-    """(last element or NULL when empty, the array without it)."""
-    c = _c(col)
-    popped = F.try_element_at(c, F.lit(-1))
-    rest = F.slice(c, 1, F.greatest(F.size(c) - 1, F.lit(0)))
-    return popped, rest
-
-
 def cleared(col: str | Column) -> Column:
     """An empty array of the same type; NULL stays NULL."""
     return F.slice(_c(col), 1, 0)
@@ -85,13 +53,6 @@ def contains_value(col: str | Column, value: Column) -> Column:
     return F.array_position(_c(col), value) > 0
 
 
-def stable_sort_by_length(col: str | Column) -> Column:
-    """Ascending by character length, ties in original order, NULLs last."""
-    keyed = F.transform(_c(col), lambda x, j: F.struct(x.isNull().alias("nl"), F.length(x).alias("k"),
-                                                        j.alias("i"), x.alias("v")))
-    return F.transform(F.array_sort(keyed), lambda s: s["v"])
-
-
 def zip_to_shorter(a: str | Column, b: str | Column) -> Column:
     """arrays_zip cut to the shorter input (arrays_zip pads the shorter)."""
     a, b = _c(a), _c(b)

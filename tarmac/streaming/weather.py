@@ -6,7 +6,8 @@ The feed is read as a stream with the declared schema, in arrival
 observation's calendar day (the zone-free day cast to a timestamp, one value
 per day whatever the session time zone), with a watermark one day longer than
 the lateness bound: the watermark never passes a day that can still receive
-rows, so no row is dropped, and state stays bounded.  Re-sent observations
+rows, and state stays bounded.  Observations received later than the bound are
+left out of the summary, always, and ``late_observations`` lists them.  Re-sent observations
 repeat their whole row, so streaming deduplication on (obs_id, day) drops
 them and forgets an id once the watermark passes its day.  The summary
 groups by the day and the normalised city, so a day's aggregation state is
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,10 +35,21 @@ MAX_LATENESS_DAYS = 3
 SUMMARY_COLUMNS = ["city_key", "day", "n_obs", "n_temp", "mean_c", "min_c", "max_c"]
 
 
+def is_late(max_lateness_days: int) -> Column:
+    """Whether an observation was received after the lateness bound; not if either time is unknown."""
+    late = F.to_date("received_at") > F.date_add(F.to_date("observed_at"), max_lateness_days)
+    return F.coalesce(late, F.lit(False))
+
+
+def late_observations(spark: SparkSession, landing_dir: str, max_lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
+    """The observations that the summary leaves out, as they were received."""
+    return spark.read.schema(AIRPORT_WEATHER).parquet(landing_dir).where(is_late(max_lateness_days))
+
+
 def start(spark: SparkSession, landing_dir: str, work_dir: str, available_now: bool = True,
           max_files_per_trigger: int = 1, max_lateness_days: int = MAX_LATENESS_DAYS) -> StreamingQuery:
     raw = (spark.readStream.schema(AIRPORT_WEATHER).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing_dir))
+           .parquet(landing_dir).where(~is_late(max_lateness_days)))
     day = F.to_date("observed_at")
     obs = raw.select("obs_id", day.cast("timestamp").alias("day_start"), day.alias("day"),
                      F.lower(tx.trim_ws("city")).alias("city_key"), temp_celsius().alias("temp_c"))

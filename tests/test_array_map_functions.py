@@ -46,7 +46,7 @@ def py_get(a, pos):
 def test_element_and_slice(lists):
     for pos in (0, 1, -1, -2, 9):
         assert column(lists, arr.element("a", pos)) == [py_get(a, pos) for a in LISTS]
-    assert column(lists, arr.half_open_slice("a", 1, 3)) == [None if a is None else a[1:3] for a in LISTS]
+    assert column(lists, arr.get_slice("a", 1, 3)) == [None if a is None else a[1:3] for a in LISTS]
 
 
 def test_insert_and_set(lists):
@@ -64,8 +64,8 @@ def test_insert_and_set(lists):
         if len(b) > 1:
             b[1] = "hub"
         return b
-    assert column(lists, arr.insert_before("a", 1, F.lit("hub"))) == [py_insert(a) for a in LISTS]
-    assert column(lists, arr.set_at("a", 1, F.lit("hub"))) == [py_set(a) for a in LISTS]
+    assert column(lists, arr.insert_at("a", 1, F.lit("hub"))) == [py_insert(a) for a in LISTS]
+    assert column(lists, arr.insert_at("a", 1, F.lit("hub"), replace=True)) == [py_set(a) for a in LISTS]
 
 
 def test_remove_first(lists):
@@ -80,7 +80,7 @@ def test_remove_first(lists):
 
 
 def test_pop_and_clear(lists):
-    popped, rest = arr.pop_last("a")
+    popped, rest = arr.pop_at("a")
     got = [tuple(r) for r in lists.orderBy("id").select(popped, rest, arr.cleared("a")).collect()]
     want = [(None, None, None) if a is None else (a[-1] if a else None, a[:-1], []) for a in LISTS]
     assert got == want
@@ -99,12 +99,12 @@ def test_search(lists):
     assert column(lists, arr.position_from("a", F.lit("bag"), 2)) == [py_from(a) for a in LISTS]
 
 
-def test_stable_sort_by_length(lists):
+def test_sort_by_length_is_stable(lists):
     def py_sort(a):
         if a is None:
             return None
         return sorted(a, key=lambda x: (x is None, len(x) if x is not None else 0))
-    assert column(lists, arr.stable_sort_by_length("a")) == [py_sort(a) for a in LISTS]
+    assert column(lists, arr.sort_values("a", key="length")) == [py_sort(a) for a in LISTS]
 
 
 def test_extend_and_zip(spark):
