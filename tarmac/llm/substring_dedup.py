@@ -18,8 +18,8 @@ Factors of at least ``window`` words are duplicate spans and are removed.
 
 Windows are judged on the texts as given, not on what is left after removals,
 so the result does not depend on the order of work.  A window repeated only
-within its own document stays.  A passage found in very many documents costs
-one look-up row per batch of texts, not one per document.
+within its own document stays.  A window costs one look-up row per batch of
+texts, however many documents hold it and however often it stands in one.
 
 NULL texts have no words.  A row with a NULL id is no reference for others and
 loses nothing.
@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,9 +114,11 @@ def duplicate_windows(docs: DataFrame, window: int) -> DataFrame:
             new[1:] = hashes[1:] != hashes[:-1]
             lowest = doc[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(doc) else doc
             later = doc > lowest
-            yield _look_ups(hashes[~later], doc[~later], start[~later], np.zeros(int((~later).sum()), np.int64))
+            asked, again = np.flatnonzero(new), np.flatnonzero(~new & ~later)
+            ends = np.searchsorted(again, np.append(asked, len(doc)))
+            yield _look_ups(hashes[asked], doc[asked], start[asked], np.zeros(len(asked), np.int64), start[again], ends)
             doc, start, length = runs(doc[later], start[later], window)
-            yield _look_ups(mix(doc.astype(np.uint64)), doc, start, length)
+            yield _look_ups(mix(doc.astype(np.uint64)), doc, start, length, start[:0], np.zeros(len(doc) + 1, np.int64))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_doc = None, 0
@@ -135,22 +138,29 @@ def duplicate_windows(docs: DataFrame, window: int) -> DataFrame:
                     lowest[key == last_key] = last_doc
                 last_key, last_doc = key[-1], lowest[-1]
                 later = doc > lowest
-                done.append(runs(doc[later], start[later], window))
+                again = batch.column(4).filter(pa.array(ask)).filter(pa.array(later))
+                of = pc.list_parent_indices(again).to_numpy()
+                done.append(runs(np.concatenate([doc[later], doc[later][of]]),
+                                 np.concatenate([start[later], again.flatten().to_numpy()]), window))
             doc, start, length = (np.concatenate(x) for x in zip(*done, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, start, length)],
                                              ["id", "start", "length"])
 
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.join(named, "id").select("id", "text", "blocks")
-            .mapInArrow(look_up, "key long, id long, start long, length long")
+            .mapInArrow(look_up, "key long, id long, start long, length long, again array<long>")
             .repartition(n_parts, "key").sortWithinPartitions("key", "id")
             .mapInArrow(settle, "id long, start long, length long"))
 
 
-def _look_ups(key: np.ndarray, doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+def _look_ups(key: np.ndarray, doc: np.ndarray, start: np.ndarray, length: np.ndarray, again: np.ndarray,
+              ends: np.ndarray) -> pa.RecordBatch:
+    """Rows of the look-up; ``again`` has the further places of a row's window, from ``ends[i]`` to ``ends[i + 1]``."""
+    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(again, pa.int64()),
+                                      mask=pa.array(ends[1:] == ends[:-1]))
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), *(pa.array(x, pa.int64()) for x in (doc, start, length))],
-        ["key", "id", "start", "length"])
+        [pa.array(key.view(np.int64)), *(pa.array(x, pa.int64()) for x in (doc, start, length)), places],
+        ["key", "id", "start", "length", "again"])
 
 
 def runs(doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -55,6 +55,7 @@ def test_near_duplicates_equal_all_pairs(spark, texts, cell_rows):
 
 
 def test_passages_of_earlier_documents_are_removed(spark, texts):
+    texts = [*texts, "a b " * 60, "word " * 90, "x " + "b a " * 40, "word " * 3000]
     seen, want = {}, {}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
