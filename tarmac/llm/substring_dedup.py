@@ -181,7 +181,8 @@ def remove_duplicate_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Ids must be distinct integers; see the module's text for the rules.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # A mere alias of the text would be dropped in one of the two joins below, and the texts shuffled for each.
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = docs.where("id is not null")
     spans = duplicate_windows(known, window).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
@@ -190,7 +191,7 @@ def remove_duplicate_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             out = []
             for text, starts, lengths in zip(*(batch.column(i) for i in (1, 2, 3)), strict=True):
-                words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
+                words = text.as_buffer().to_pybytes().split()
                 n = len(words)
                 if starts.is_valid:
                     gone = np.zeros(n + 1, np.int64)
