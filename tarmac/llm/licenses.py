@@ -1,13 +1,16 @@
 """License notices in texts, found by an exact set-similarity join with templates.
 
-A text block is a line.  It matches a template if it holds at least
-``CONTAINMENT`` of the template's distinct words, in any order, among any others.
+Notices are often wrapped, so a text block is a line together with the words that
+follow it: for a template of k words the next k - 1, so that a notice which begins
+anywhere in the line is in the block as a whole.  The block matches the template if
+it holds at least ``CONTAINMENT`` of its distinct words, in any order, among any others.
 
-Only few lines are compared.  Words are ordered by how often they occur in all
-documents, rare ones first.  A line that matches a template of n words must share
+Only few blocks are compared.  Words are ordered by how often they occur in all
+documents, rare ones first.  A block that matches a template of n words must share
 one of its n - need + 1 rarest (prefix filter), must have at least ``need`` words
 (length filter), and from the first shared word on, both must have enough words
-left (positional filter).  The rest are checked exactly.
+left (positional filter).  These filters see the block of the longest template, which
+holds those of the others.  The rest are checked exactly.
 
 Beside the templates, three phrases are looked for in the text as a whole, word
 by word, across lines.  Words are runs of letters and digits, with every
@@ -40,6 +43,7 @@ TEMPLATES = {
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
 }
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+IN_WORDS = BETWEEN_WORDS.replace("[", "[^")
 
 
 def spaced_words(text: Column) -> Column:
@@ -92,22 +96,34 @@ def template_matches(docs: DataFrame, id_col: str, text_col: str, templates: dic
         prefix = words[:len(words) - need + 1]
         opening |= set(prefix)
         rows.append(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"),
-                             F.lit(need).alias("need"), F.array(*map(F.lit, prefix)).alias("prefix")))
+                             F.lit(need).alias("need"), F.lit(len(text.split()) - 1).alias("more"),
+                             F.array(*map(F.lit, prefix)).alias("prefix")))
     spark = docs.sparkSession
     listed = (spark.range(1).select(F.inline(F.array(*rows)))
-              .select("label", "words", "need", F.posexplode("prefix").alias("at", "word")))
+              .select("label", "words", "need", "more", F.posexplode("prefix").alias("at", "word")))
 
     known = F.array(*map(F.lit, order))
     rare = "|".join(map(re.escape, sorted(opening)))
-    lines = (docs.select(F.col(id_col).alias("id"), F.explode(F.split(F.lower(text_col), "\n")).alias("line"))
-             .where(F.col("line").rlike(rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])(?:{rare})(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"))
-             .select("id", F.array_intersect(known, F.split(F.regexp_replace("line", BETWEEN_WORDS, " "), " ")).alias("held"))
-             .select("id", "held", F.posexplode("held").alias("place", "word")))
+    has_rare = rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])(?:{rare})(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
+    most = max(len(text.split()) for text in templates.values()) - 1
+    # From the start of every line: the line, and up to ``most`` words behind it.
+    block = rf"(?<![^\n])(?=([^\n]*+(?:{BETWEEN_WORDS}+{IN_WORDS}+){{0,{most}}}))"
+    split_words = lambda text: F.split(F.regexp_replace(text, BETWEEN_WORDS, " "), " ")
+    blocks = (docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).where(F.col("text").rlike(has_rare))
+              .select("id", F.explode(F.regexp_extract_all("text", F.lit(block), F.lit(1))).alias("block"))
+              .where(F.col("block").rlike(has_rare))
+              .select("id", "block", F.array_intersect(known, split_words("block")).alias("held"))
+              .select("id", "block", "held", F.posexplode("held").alias("place", "word")))
     left = F.least(F.size("words") - F.col("at"), F.size("held") - F.col("place"))
-    overlap = F.size(F.array_intersect("held", "words"))
-    return (lines.join(F.broadcast(listed), "word")  # a few rows for each template
-            .where((F.size("held") >= F.col("need")) & (left >= F.col("need")) & (overlap >= F.col("need")))
-            .groupBy("id", "label").agg(F.max(overlap / F.size("words")).alias("containment")))
+    line = F.substring_index("block", "\n", 1)
+    behind = F.btrim(F.regexp_replace(F.substring("block", F.length(line) + 1, F.length("block")), BETWEEN_WORDS, " "))
+    own = F.concat(split_words(line), F.slice(F.split(behind, " "), F.lit(1), F.col("more")))
+    return (blocks.join(F.broadcast(listed), "word")  # a few rows for each template
+            .where((F.size("held") >= F.col("need")) & (left >= F.col("need"))
+                   & (F.size(F.array_intersect("held", "words")) >= F.col("need")))
+            .select("id", "label", "need", "words", F.size(F.array_intersect("words", own)).alias("overlap"))
+            .where("overlap >= need")
+            .groupBy("id", "label").agg(F.max(F.col("overlap") / F.size("words")).alias("containment")))
 
 
 def licenses_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

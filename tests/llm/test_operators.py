@@ -122,6 +122,18 @@ def test_licenses(spark):
     assert (places.n_words, places.n_base, places.first_word, places.last_word) == (7, 3, 0, 4)
 
 
+def test_wrapped_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    narrow = "\r\n".join(f" * {w}" for w in mit.split())
+    texts = [mit, f"x\n\n# {bsd}".replace("\n", "\n# "), f"Notice. {narrow}", "Released under\n\n the MIT\nlicense",
+             "released under the\none two three four five MIT license", *ODD]
+    found = {(r.id, r.label): r.containment for r in licenses.template_matches(table(spark, texts), "doc_id", "text").collect()}
+    assert found == {(0, "mit-permission"): 1, (1, "bsd"): 1, (2, "mit-permission"): 1, (3, "mit"): 1}
+
+
 def test_quality_rules_learn_what_is_poor(spark):
     rng = random.Random(1)
     good = [" ".join(rng.sample(WORDS, 80)) for _ in range(60)]
