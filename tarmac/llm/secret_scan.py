@@ -6,9 +6,10 @@ assignment to a telling name, a cloud access key id, a long run of hex digits.
 Anything else must prove what it is.  Candidates are runs of base64 or hex
 digits and dotted triples; they are decoded, and reported only if the bytes parse:
 
-* ``key``: a private key.  Either DER, where the outer sequence fills the
-  candidate exactly, every nested length adds up, and the fields are those of a
+* ``key``: a private key.  Either DER, where the outer sequence ends with a run of
+  the candidate, every nested length adds up, and the fields are those of a
   PKCS#1, PKCS#8 or SEC 1 key; or an OpenSSH key with its length-prefixed fields.
+  Its lines may be indented, quoted, or joined by written-out line breaks, as in JSON.
 * ``signed``: a signed token whose header and payload are JSON objects and whose
   header names an algorithm.
 
@@ -19,7 +20,8 @@ Places are counted in code points, the end exclusive.
 from __future__ import annotations
 
 import base64
-import binascii
+import bisect
+import itertools
 import json
 import re
 
@@ -35,8 +37,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "key", "signed")
 
-#: Base64 in one run, or in the lines of an armoured key.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{1,76})*={0,2}")
+#: What may stand between the lines of a key: blanks, quote and comment marks, line breaks written as \\n, and
+#: the operator that joins strings.
+BREAK = re.compile(r"""(?:[\s"'>|*#,;]|\\+[nrt]?|(?<![A-Za-z0-9+/])(?:\+|//)(?=\s))++""")
+#: Where a key in base64 can start: M and a letter up to P open a DER sequence, the other letters an OpenSSH key.
+KEY_START = re.compile(r"(?:M(?=[A-P])|b(?=3BlbnNzaC1rZXktdjEA))(?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}+")
+KEY_LINES = re.compile(rf"{KEY_START.pattern}(?:{BREAK.pattern}[A-Za-z0-9+/]++)*+")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
@@ -66,13 +72,25 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return fields
 
 
+def openssh_size(data: bytes) -> int | None:
+    """How many bytes an OpenSSH key has that ``data`` starts with, by its length fields; None if it is no such key."""
+    def behind(at: int, n: int) -> int:
+        for _ in range(n):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        return at
+
+    at = behind(15, 3)  # cipher, key derivation and its options
+    keys = int.from_bytes(data[at:at + 4], "big")
+    if not data.startswith(b"openssh-key-v1\0") or at + 4 > len(data) or not 0 < keys < 256:
+        return None
+    sealed = re.search(rb"(?:gcm|poly1305)@openssh\.com$", data[19:behind(15, 1)])
+    return behind(at + 4, keys + 1) + (16 if sealed else 0)  # public keys, the private part, and its seal
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in one of the usual encodings."""
-    if data.startswith(b"openssh-key-v1\0"):
-        at = 15
-        for _ in range(3):  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-        return at + 4 <= len(data) and 0 < int.from_bytes(data[at:at + 4], "big") < 256
+    if openssh_size(data):
+        return True
     outer = der_fields(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
@@ -88,12 +106,50 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 9 and set(tags[:9]) == {INTEGER}  # PKCS#1: version, modulus, exponents, primes
 
 
-def decoded_key(candidate: str) -> bool:
-    body = re.sub(r"[\r\n=]", "", candidate)
-    try:
-        return is_private_key(base64.b64decode(body + "=" * (-len(body) % 4)))
-    except binascii.Error:
-        return False
+def decoded(letters: str) -> bytes:
+    """The bytes of unpadded base64; a single letter left over is ignored."""
+    letters = letters[:len(letters) - (len(letters) % 4 == 1)]
+    return base64.b64decode(letters + "=" * (-len(letters) % 4))
+
+
+def der_size(data: bytes) -> int:
+    """How many bytes the value has that ``data`` starts with."""
+    more = data[1] & 0x7F if data[1] > 0x80 else 0
+    return 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
+
+
+def base64_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the private keys written in base64.
+
+    A key says how long it is, so it is found whatever lines stand before and
+    behind it.  Every line is tried as a key's first.
+    """
+    found = []
+    for m in KEY_LINES.finditer(text):
+        gaps = [(m.start(), m.start()), *(g.span() for g in BREAK.finditer(text, *m.span())), (m.end(), m.end())]
+        lines = [(a, b) for (_, a), (b, _) in itertools.pairwise(gaps)]
+        letters = "".join(text[a:b] for a, b in lines)
+        ends = list(itertools.accumulate(b - a for a, b in lines))
+        at = 0
+        while at < len(lines):
+            start, last = ends[at] - (lines[at][1] - lines[at][0]), None
+            if KEY_START.match(text, lines[at][0]):
+                if letters[start] == "M":
+                    end = start - (-4 * der_size(decoded(letters[start:start + 12])) // 3)
+                    line = bisect.bisect_left(ends, end)
+                    if line < len(ends) and ends[line] == end and is_private_key(decoded(letters[start:end])):
+                        last = line
+                elif size := openssh_size(decoded(letters[start:])):
+                    last = bisect.bisect_left(ends, start - (-4 * size // 3))
+                    if last == len(ends):  # cut off: it goes on as long as its lines are full
+                        full = lines[at][1] - lines[at][0]
+                        last = next((i for i in range(at, len(lines)) if lines[i][1] - lines[i][0] != full), len(lines) - 1)
+            if last is not None:
+                end = lines[last][1]
+                found.append((lines[at][0], end + len(re.match("={0,2}", text[end:end + 2])[0])))
+                at = last
+            at += 1
+    return found
 
 
 def is_signed_token(candidate: str) -> bool:
@@ -111,12 +167,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for m in BASE64.finditer(text):
-        # The line after a key in one line may be ordinary words.
-        line = re.match(r"[^\r\n]*", m[0])[0]
-        key = next((c for c in (m[0], line) if decoded_key(c)), None)
-        if key:
-            found.append(("key", m.start(), m.start() + len(key)))
+    found += [("key", *span) for span in base64_keys(text)]
     found += [("key", *m.span()) for m in HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     found += [("signed", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]

@@ -170,3 +170,30 @@ def test_a_key_in_one_line_is_found_before_a_line_of_words():
     for after in ("", "\n", "\nplain words", "\n\nplain"):
         found = [s for s in secret_scan.find_secrets("see " + key + after) if s[0] == "key"]
         assert found == [("key", 4, 4 + len(key))], after
+
+
+def test_keys_are_found_in_every_layout():
+    # Made up: key structures with random bytes for their secrets.
+    rng = random.Random(5)
+    part = lambda tag, data: bytes([tag, 0x82, *len(data).to_bytes(2, "big")]) + data
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    rsa = part(0x30, b"\x02\x01\x00" + b"".join(part(0x02, rng.randbytes(n)) for n in (257, 3, 256, 129, 129, 128, 128, 128)))
+    ssh = (b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + b"\0\0\0\1" + field(rng.randbytes(51))
+           + field(rng.randbytes(136)))
+    sha1 = "".join(rng.choices("0123456789abcdef", k=40))
+    for key in (rsa, ssh):
+        coded = base64.b64encode(key).decode()
+        lines = [coded[i:i + 64] for i in range(0, len(coded), 64)]
+        layouts = {
+            "plain": "\n".join(lines), "windows": "\r\n".join(lines), "one line": coded, "json": "\\n".join(lines),
+            "json in json": "\\\\n".join(lines), "windows in json": "\\r\\n".join(lines), "yaml": "\n    ".join(lines),
+            "mail": "\n> > ".join(lines), "strings": '\\n"\n  "'.join(lines), "sum": '\\n" +\n  "'.join(lines),
+        }
+        for name, body in layouts.items():
+            for before in ("-----BEGIN PRIVATE KEY-----\n", "-----BEGIN PRIVATE KEY-----\\n", f"{sha1}\n", f"{sha1}\n  ", f"{'Q' * 64}\\n"):
+                for after in ("", "\n-----END", "\\n-----END", "\nplain words"):
+                    found = [s for s in secret_scan.find_secrets(before + body + after) if s[0] == "key"]
+                    assert found == [("key", len(before), len(before + body))], (name, before, after)
+        assert secret_scan.without(f"a {coded}", secret_scan.find_secrets(f"a {coded}"), "-") == "a -"
+        two = f"{coded}\n{coded}"
+        assert [s[0] for s in secret_scan.find_secrets(two)].count("key") == 2
