@@ -28,10 +28,8 @@ hashes of candidate pairs cross the network.
    measured size check).
 5. Where many texts share a template, a bucket holds texts unlike its anchors,
    and two of them may be near copies of each other.  All members of such
-   buckets are compared again through their rarest shingles: of n shingles,
-   the n - ceil(threshold * n) + 1 that the fewest of these texts hold.  Two
-   texts at the threshold always share one of those, and a template's shingles
-   are not among them.
+   buckets are searched again for every similar pair, exactly and in blocks of
+   bounded size (``similar_sets``).
 6. Groups are the connected components of verified edges, however long
    their chains.
 """
@@ -46,6 +44,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import text as tx
 from tarmac.operators.components import connected_components
 from tarmac.operators.relational import join_dimension
+from tarmac.operators.similar_sets import CELL_ROWS, similar_links
 from tarmac.session import checkpoint_dir
 
 
@@ -114,18 +113,6 @@ def compared(links: DataFrame, sets: DataFrame) -> DataFrame:
             .select("tid", "anchor", jaccard(F.col("sh_a"), F.col("sh_b")).alias("alike")))
 
 
-def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
-    """(tid, bucket): for every text the shingles of which two texts at ``threshold`` share at least one."""
-    flat = sets.select("id", F.explode("sh").alias("bucket"))
-    spread = flat.groupBy("bucket").agg(F.count(F.lit(1)).alias("held_by"))
-    ranked = flat.join(spread, "bucket").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("held_by", "bucket"))).alias("ranked"))
-    n = F.size("ranked")
-    enough = (n - F.ceil(F.round(n * F.lit(threshold), 6)) + 1).cast("int")
-    return ranked.select(F.col("id").alias("tid"), F.explode(F.slice("ranked", F.lit(1), enough)).alias("_s")).select(
-        "tid", "_s.bucket")
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                           shingle_words: int = 3, bands: int = 16, rows: int = 4) -> DataFrame:
     """Groups of texts whose shingle sets have Jaccard similarity of at least
@@ -157,10 +144,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, threshold
     # Buckets of up to three texts are compared completely by their anchors.
     open_buckets = links.where("n > 3").join(unlike, ["tid", "anchor"], "left_semi").select("bucket").distinct()
     unsettled = links.join(open_buckets, "bucket", "left_semi").select(F.col("tid").alias("id")).distinct()
-    again = sets.join(unsettled, "id", "left_semi").checkpoint(eager=True)
-    second = compared(anchor_links(rarest_shingles(again, threshold)), again)
-    edges = first.unionByName(second).where(F.col("alike") >= threshold).select(
-        F.col("tid").alias("src"), F.col("anchor").alias("dst"))
+    # The search takes integers for ids.
+    again = sets.join(unsettled, "id", "left_semi").withColumn("number", F.monotonically_increasing_id()).checkpoint(eager=True)
+    found = similar_links(again.select(F.col("number").alias("id"), F.size("sh").cast("long").alias("n"),
+                                       F.col("sh").cast("array<long>").alias("shingles")), round(100 * threshold, 6), CELL_ROWS)
+    named = lambda end: again.select(F.col("number").alias(end), F.col("id").alias(f"{end}_id"))
+    second = found.join(named("src"), "src").join(named("dst"), "dst").select("src_id", "dst_id")
+    edges = first.where(F.col("alike") >= threshold).select("tid", "anchor").union(second).toDF("src", "dst")
     comps = connected_components(edges)
     members = keyed.select("id", "digest").join(heads, "digest").join(
         comps.select(F.col("node").alias("tid"), F.col("component").alias("label")), "tid")

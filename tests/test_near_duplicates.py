@@ -102,6 +102,31 @@ def test_near_copies_among_texts_of_one_template_match_exhaustive_comparison(spa
     assert got == want
 
 
+def test_near_copies_whose_rare_shingles_are_common_match_exhaustive_comparison(spark):
+    # Made-up forms: every field holds one of a few phrases, so that many texts share each of them.
+    rng = random.Random(12)
+
+    def filled(field):
+        choice = rng.randrange(25)
+        return [f"a{field}", f"b{field}", *(f"p{field}-{choice}-{i}" for i in range(5))]
+
+    forms = []
+    for _ in range(260):
+        form = [filled(field) for field in range(5)]
+        forms.append(form)
+        if rng.random() < 0.3:
+            at = rng.randrange(5)
+            forms.append([*form[:at], filled(at), *form[at + 1:]])
+    rng.shuffle(forms)
+    template = [f"t{i}" for i in range(67)]
+    docs = [(i, " ".join([*template, *(w for field in form for w in field)])) for i, form in enumerate(forms)]
+    got = {r["id"]: (r["group_id"], r["n_members"], r["n_texts"])
+           for r in near_duplicate_groups(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()}
+    want = brute_force_groups(docs)
+    assert len(want) > 100
+    assert got == want
+
+
 def test_connected_components_on_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 200)] + [(1000, 1001), (1002, 1001), (2000, 2500)]
     df = spark.createDataFrame(edges, "src long, dst long")
