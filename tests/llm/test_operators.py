@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import (bpe, chat, fingerprints, licenses, mixing, ngram_join, quality_rules, secret_scan,
                         substring_dedup, toxicity)
 
@@ -197,3 +198,13 @@ def test_keys_are_found_in_every_layout():
         assert secret_scan.without(f"a {coded}", secret_scan.find_secrets(f"a {coded}"), "-") == "a -"
         two = f"{coded}\n{coded}"
         assert [s[0] for s in secret_scan.find_secrets(two)].count("key") == 2
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(WORDS[i:i + 60]) for i in (0, 80, 160, 240))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (None, c), (4, d), (4, "other text"), (5, ""), (5, "")]
+    for given, kept in ((rows, [(None, b), (1, a), (3, c), (4, d), (4, "other text"), (5, "")]),
+                        ([(1, a), (2, a), (3, b)], [(1, a), (3, b)])):
+        docs = spark.createDataFrame(given, "doc_id long, text string")
+        found = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+        assert sorted(found, key=str) == sorted(kept, key=str)
