@@ -1,20 +1,16 @@
 """Removal of long passages that an earlier document already holds.
 
-Each document is parsed against all documents with smaller ids, in the manner
-of a relative Lempel-Ziv parse: it becomes a sequence of factors, the longest
-runs of words found in the reference, and words of its own between them.
-Factors of at least ``window`` words are duplicate spans and are removed.
+Every window of ``window`` words that a document with a smaller id holds as well is
+removed.  Windows are found by a join on their hashes; those that overlap or touch
+form one span, whichever documents they come from.
 
 1. *Reference blocks.*  Every document is indexed by blocks of ``window`` / 2 + 1
    words.  Of the blocks inside a window the one with the smallest hash stands
    for it, so equal windows name equal blocks wherever they lie, and only about
    one block in ``window`` / 4 words is stored.
-2. *Factors.*  Where a document names a block that another one names too, its
-   windows are looked up among those of the documents with smaller ids.
-   Neighbouring windows that are found grow into one factor.
-3. *Factor boundaries.*  A window that straddles two factors is in neither, yet
-   may be in the reference as a whole.  Such windows name a shared block as
-   well, so they are looked up like all others and nothing is missed.
+2. *Windows.*  Where a document names a block that another one names too, its
+   windows are looked up among those of the documents with smaller ids.  Equal
+   windows name equal blocks, so nothing is missed.
 
 Windows are judged on the texts as given, not on what is left after removals,
 so the result does not depend on the order of work.  A window repeated only
