@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import epoch_micros
-from tarmac.session import checkpoint_dir
+from tarmac.session import checkpoint_dir, work_path
 
 # Width of the order-column ranges used to number rows inside huge groups.
 ROW_NUMBER_RANGE = 1 << 20
@@ -150,3 +150,21 @@ def running_product(df: DataFrame, keys: str | Sequence[str], ts: str, tiebreak:
     local = ranged.withColumn("_local", F.product("_f").over(w_row))
     joined = join_back(local, offsets, keys + ["_r"], ["_off"])
     return joined.withColumn(out, F.col("_off") * F.col("_local")).drop("_f", "_r", "_off", "_local")
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], out: str = "line_no") -> DataFrame:
+    """``df`` with each row's place, from 1 without gaps, in the order of ``order``, which must leave no ties.
+
+    The rows are sorted by range and stored with their place within their range;
+    what comes before a range is summed over one count per range.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "numbered_rows")
+    place = F.monotonically_increasing_id()  # the partition above bit 33, the place within it below
+    df.orderBy(*order).withColumn("_place", place).write.parquet(path)
+    placed = spark.read.parquet(path).withColumns({
+        "_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), "_range").select((F.col("_start") + F.col("_place") + 1).alias(out), *df.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import arrays as arr
 from tarmac.functions import maps as mp
+from tarmac.functions import text as tx
 from tarmac.operators import relational as rel
 from tarmac.operators import windows as win
 from tarmac.sources.tables import read_table
@@ -333,3 +334,28 @@ FEE_TOTALS_SQL = """
 SELECT booking_id, CASE WHEN fees IS NULL THEN NULL ELSE CAST(coalesce(list_sum(map_values(fees)), 0) AS BIGINT) END AS total_fees
 FROM bookings
 """
+
+
+def double_booked_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seats of a flight that at least two bookings claim, with those bookings' ids.
+
+    Seats are compared upper-cased and without outer whitespace.  A seat is
+    disputed when its smallest and largest booking differ, so lists are built for
+    disputed seats only.
+    """
+    claims = (_bookings(spark, tables_dir).select("booking_id", F.explode("legs").alias("leg"))
+              .select("leg.flight_id", F.upper(tx.trim_ws("leg.seat")).alias("seat"), "booking_id")
+              .where("flight_id is not null and seat <> ''"))
+    disputed = (claims.groupBy("flight_id", "seat").agg(F.min("booking_id").alias("a"), F.max("booking_id").alias("b"))
+                .where("a < b").select("flight_id", "seat"))
+    return rel.collect_distinct_sorted(claims.join(disputed, ["flight_id", "seat"], "left_semi"), ["flight_id", "seat"], "booking_id",
+                                       "booking_ids", "n_bookings").select("flight_id", "seat", "n_bookings", "booking_ids")
+
+
+DOUBLE_BOOKED_SEATS_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT leg.flight_id AS flight_id, upper(regexp_replace(leg.seat, '^[\s\p{Z}\x0b\x85]+|[\s\p{Z}\x0b\x85]+$', '', 'g')) AS seat, booking_id
+  FROM (SELECT booking_id, unnest(legs) AS leg FROM bookings))
+SELECT flight_id, seat, count(*) AS n_bookings, list(booking_id ORDER BY booking_id) AS booking_ids
+FROM c WHERE flight_id IS NOT NULL AND seat <> '' GROUP BY flight_id, seat HAVING count(*) > 1
+"""

@@ -94,3 +94,23 @@ l AS (SELECT flight_id, count(*) AS n_maps, CAST(sum(kg) AS BIGINT) AS total_kg,
       FROM m GROUP BY flight_id)
 SELECT l.flight_id, f.airline_id, l.n_maps, l.total_kg, l.occupied FROM l LEFT JOIN flights f ON l.flight_id = f.flight_id
 """
+
+
+def load_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flight, the grids of all its cabins by seat_map_id as one sheet, with
+    totals per seat row, per grid and over all.  A NULL row or grid has a NULL
+    total and adds nothing above; seat maps without a flight are left out."""
+    added = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda t, x: t + F.coalesce(x, F.lit(0).cast("bigint")))
+    grids = (read_table(spark, tables_dir, "seat_maps").where("flight_id is not null")
+             .groupBy("flight_id").agg(F.array_sort(F.collect_list(F.struct("seat_map_id", "bag_kg"))).alias("maps")))
+    by_row = F.transform("sheet", lambda grid: F.transform(grid, added))
+    return (grids.select("flight_id", F.col("maps.bag_kg").alias("sheet")).withColumn("row_kg", by_row)
+            .withColumn("map_kg", F.transform("row_kg", added)).withColumn("total_kg", added(F.col("map_kg"))))
+
+
+LOAD_SHEETS_SQL = """
+SELECT flight_id, sheet, row_kg, map_kg, coalesce(list_sum(map_kg), 0)::BIGINT AS total_kg FROM (
+  SELECT *, list_transform(row_kg, lambda g: CASE WHEN g IS NOT NULL THEN coalesce(list_sum(g), 0)::BIGINT END) AS map_kg FROM (
+    SELECT *, list_transform(sheet, lambda g: list_transform(g, lambda r: CASE WHEN r IS NOT NULL THEN coalesce(list_sum(r), 0)::BIGINT END)) AS row_kg
+    FROM (SELECT flight_id, list(bag_kg ORDER BY seat_map_id) AS sheet FROM seat_maps WHERE flight_id IS NOT NULL GROUP BY flight_id)))
+"""

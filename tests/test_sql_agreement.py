@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tarmac.plans import bookings, flights, ingest, reviews, seats, weather
+from tarmac.plans import bookings, changes, flights, ingest, reviews, schedule, seats, statements, weather
 from tests.conftest import DATA_ROOT
 from tests.oracle import assert_matches
 
@@ -105,6 +105,15 @@ PAIRS = {
     "feed_bound_violations": (ingest.feed_bound_violations, ingest.FEED_BOUND_VIOLATIONS_SQL),
     "parsed_feed_times": (ingest.parsed_feed_times, ingest.PARSED_FEED_TIMES_SQL),
     "airline_catalog_issues": (ingest.airline_catalog_issues, ingest.AIRLINE_CATALOG_ISSUES_SQL),
+    "earliest_arrivals": (schedule.earliest_arrivals, schedule.EARLIEST_ARRIVALS_SQL),
+    "departure_weather": (schedule.departure_weather, schedule.DEPARTURE_WEATHER_SQL),
+    "peak_airborne": (schedule.peak_airborne, schedule.PEAK_AIRBORNE_SQL),
+    "fare_list": (schedule.fare_list, schedule.FARE_LIST_SQL),
+    "fare_change_log": (changes.fare_change_log, changes.FARE_CHANGE_LOG_SQL),
+    "route_second_cheapest": (schedule.route_nth_cheapest, schedule.ROUTE_SECOND_CHEAPEST_SQL),
+    "load_sheets": (seats.load_sheets, seats.LOAD_SHEETS_SQL),
+    "double_booked_seats": (bookings.double_booked_seats, bookings.DOUBLE_BOOKED_SEATS_SQL),
+    "airlines_above_mean": (statements.airlines_above_mean, statements.AIRLINES_ABOVE_MEAN_SQL),
     "schedule_dedupe": (ingest.schedule_dedupe, ingest.SCHEDULE_DEDUPE_SQL),
 }
 
