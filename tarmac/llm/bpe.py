@@ -1,10 +1,11 @@
 """Byte-pair encoding of text columns, and decoding.
 
-Encoding works through a table of distinct words.  Spark splits every text into
-the words of the tokenizer's own pattern; each batch of texts keeps its
-distinct words once, encodes each of them once, and joins the ids back by
-position.  Words seen before in the same worker are not encoded again.
-Decoding joins every id with its piece of text.
+Encoding works through tables of distinct words.  Spark splits every text into the
+words of the tokenizer's own pattern and counts them.  Each of the most frequent
+ones is encoded once for the whole collection, and their table, of bounded size, goes
+to every task; the few others are encoded once per block of texts that holds them.
+Ids are joined back by position.  Decoding joins every id with its piece of text.
+Nothing stays in a worker from one block to the next but the tokenizer itself.
 
 Ids equal those of the tokenizers library for any text, special tokens written
 in a text included.  Only byte-level tokenizers without a normalizer are taken.
@@ -15,20 +16,34 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.language_model import vocabulary
 from tarmac.llm.texts import read_text_table
+from tarmac.session import work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: The split pattern of byte-level tokenizers; S stands for Unicode white space.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S]+(?![^S])|[S]+"
                 .replace("S", r"\p{IsWhite_Space}"))
-KNOWN_WORDS = 400_000
+#: Words that are encoded, or looked up, at a time.
+BLOCK_WORDS = 500_000
+
+
+@dataclass(frozen=True)
+class WordTable:
+    """Words and the ids of each."""
+
+    words: pa.Array
+    ids: pa.Array
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -39,14 +54,14 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def load(definition: str):
-    """(tokenizer, words known so far) of this worker."""
+    """The tokenizer of this worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
+    return tokenizer
 
 
 @lru_cache(maxsize=2)
@@ -59,7 +74,7 @@ def pieces(definition: str) -> pa.Array:
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(visible)]
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    tokenizer, _ = load(definition)
+    tokenizer = load(definition)
     written = tokenizer.get_vocab(with_added_tokens=True)
     special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
     out = [b""] * (max(written.values()) + 1)
@@ -72,7 +87,7 @@ def words(text: Column, definition: str) -> Column:
     """The text's words as the tokenizer splits it; special tokens stay whole."""
     text = F.coalesce(text, F.lit(""))
     split = lambda t: F.regexp_extract_all(t, F.lit(WORD_PATTERN), F.lit(0))
-    special = "|".join(re.escape(t.content) for t in load(definition)[0].get_added_tokens_decoder().values())
+    special = "|".join(re.escape(t.content) for t in load(definition).get_added_tokens_decoder().values())
     if not special:
         return split(text)
     parts = F.split(text, f"(?={special})|(?<={special})")
@@ -80,28 +95,57 @@ def words(text: Column, definition: str) -> Column:
     return F.when(text.rlike(special), whole).otherwise(split(text))
 
 
-def encode(text: Column, definition: str) -> Column:
-    """The ids of a text column, as array<int>."""
+def encode_words(distinct: pa.Array, definition: str) -> pa.Array:
+    """The ids of each word, as lists."""
+    parts = []
+    for first in range(0, len(distinct), 10_000):
+        found = load(definition).encode_batch_fast(distinct.slice(first, 10_000).to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([e.ids for e in found], pa.list_(pa.int32())))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def word_blocks(lists: pa.Array) -> Iterator[pa.Array]:
+    """Slices of a column of word lists, of about ``BLOCK_WORDS`` words; a longer list is a block of its own."""
+    ends, first = lists.offsets.to_numpy(), 0
+    while first < len(lists):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_WORDS, "right")) - 1)
+        yield lists.slice(first, last - first)
+        first = last
+
+
+def word_table(texts: DataFrame, definition: str) -> WordTable:
+    """The most frequent words of a one-column table of texts, each encoded once."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lists in word_blocks(batch.column(0)):
+                found = lists.flatten().value_counts()
+                yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["word", "n"])
+
+    path = work_path(texts.sparkSession, "tokenizer_words")
+    split = texts.select(words(F.col(texts.columns[0]), definition).alias("words"))
+    split.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    frequent = vocabulary(texts.sparkSession.read.parquet(path), 0).words.cast(pa.string())
+    return WordTable(frequent, encode_words(frequent, definition))
+
+
+def encode(text: Column, definition: str, table: WordTable | None = None) -> Column:
+    """The ids of a text column, as array<int>; words in ``table`` are not encoded again."""
+    table = table or WordTable(pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
+
     @F.arrow_udf("array<int>")
     def ids_of(lists: pa.Array) -> pa.Array:
-        tokenizer, known = load(definition)
-        table = lists.flatten().dictionary_encode()
-        distinct = table.dictionary.to_pylist()
-        new = [w for w in distinct if w not in known]
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = distinct
-        for first in range(0, len(new), 10_000):
-            some = new[first:first + 10_000]
-            known.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
-        encoded = pa.array([known[w] for w in distinct], pa.list_(pa.int32()))
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        at = table.indices.to_numpy()
-        length = encoded.value_lengths().to_numpy()[at] if len(at) else np.zeros(0, np.int64)
-        ends = np.concatenate([[0], np.cumsum(length)])
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), encoded.take(table.indices).flatten())
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for block in word_blocks(lists):
+            flat = block.flatten()
+            at = pc.index_in(flat, value_set=table.words)
+            others = flat.filter(at.is_null()).dictionary_encode()
+            places = at.fill_null(0).to_numpy().astype(np.int64)
+            places[at.is_null().to_numpy(zero_copy_only=False)] = len(table.words) + others.indices.to_numpy()
+            encoded = pa.concat_arrays([table.ids, encode_words(others.dictionary, definition)])
+            ends = np.concatenate([[0], np.cumsum(encoded.value_lengths().to_numpy()[places])])
+            bounds = block.offsets.to_numpy() - block.offsets[0].as_py()
+            parts.append(pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), encoded.take(pa.array(places)).flatten()))
+        return pa.concat_arrays(parts)
 
     return ids_of(words(text, definition))
 
@@ -110,13 +154,15 @@ def decode(ids: Column, definition: str) -> Column:
     """The text that a column of ids stands for."""
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        joined = pieces(definition).take(lists.flatten())
-        _, ends, data = joined.buffers()
-        ends = np.frombuffer(ends, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int64)
-        bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        data = memoryview(data) if data is not None else b""
-        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                        pa.string())
+        parts = [pa.array([], pa.string())]
+        for block in word_blocks(lists):
+            joined = pieces(definition).take(block.flatten())
+            _, ends, data = joined.buffers()
+            ends = np.frombuffer(ends, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int64)
+            bounds = ends[block.offsets.to_numpy() - block.offsets[0].as_py()]
+            data = memoryview(data) if data is not None else b""
+            parts.append(pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string()))
+        return pa.concat_arrays(parts)
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 
@@ -127,7 +173,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str | Non
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
-    ids = docs.select("doc_id", encode(F.col("text"), definition).alias("ids"))
+    ids = docs.select("doc_id", encode(F.col("text"), definition, word_table(docs.select("text"), definition)).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                       F.sha2(decode(F.col("ids"), definition), 256).alias("decoded_sha256"))

@@ -73,7 +73,10 @@ def test_tokens_equal_the_library_and_decode_exactly(spark):
     from tokenizers import Tokenizer
     definition = bpe.read_tokenizer()
     texts = [*ODD, "don't  stop\n\n <|endoftext|> now<|endoftext|>", "naïve 🙂 日本語 １２"]
-    ids = table(spark, texts).select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
+    docs = table(spark, texts)
+    frequent = bpe.word_table(docs.where("doc_id % 2 = 0").select("text"), definition)
+    ids = docs.select("doc_id", bpe.encode(F.col("text"), definition, frequent).alias("ids"))
+    assert ids.collect() == docs.select("doc_id", bpe.encode(F.col("text"), definition).alias("ids")).collect()
     tokenizer = Tokenizer.from_str(definition)
     for r in ids.withColumn("back", bpe.decode(F.col("ids"), definition)).collect():
         text = texts[r.doc_id] or ""
