@@ -15,7 +15,6 @@ NULL texts are encoded as empty ones, NULL ids decode to an empty text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,8 +33,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: The split pattern of byte-level tokenizers; S stands for Unicode white space.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S]+(?![^S])|[S]+"
                 .replace("S", r"\p{IsWhite_Space}"))
-#: Words that are encoded, or looked up, at a time.
-BLOCK_WORDS = 500_000
+#: Stands behind every word of a split text.  A text that holds it, or a special token, is encoded as a whole instead.
+MARK = "\uFFFF"
+#: Bytes of text that are encoded, or ids that are decoded, at a time.
+BLOCK_BYTES, BLOCK_IDS = 1 << 22, 500_000
 
 
 @dataclass(frozen=True)
@@ -83,16 +84,34 @@ def pieces(definition: str) -> pa.Array:
     return pa.array(out, pa.large_binary())
 
 
-def words(text: Column, definition: str) -> Column:
-    """The text's words as the tokenizer splits it; special tokens stay whole."""
+def marked_words(text: Column, definition: str) -> Column:
+    """The text with ``MARK`` behind every word of the tokenizer's pattern, or, if it must stay whole, in front only."""
     text = F.coalesce(text, F.lit(""))
-    split = lambda t: F.regexp_extract_all(t, F.lit(WORD_PATTERN), F.lit(0))
-    special = "|".join(re.escape(t.content) for t in load(definition).get_added_tokens_decoder().values())
-    if not special:
-        return split(text)
-    parts = F.split(text, f"(?={special})|(?<={special})")
-    whole = F.flatten(F.transform(parts, lambda p: F.when(p.rlike(f"^(?:{special})$"), F.array(p)).otherwise(split(p))))
-    return F.when(text.rlike(special), whole).otherwise(split(text))
+    whole = text.contains(MARK)
+    for token in load(definition).get_added_tokens_decoder().values():
+        whole |= text.contains(token.content)
+    return F.when(whole, F.concat(F.lit(MARK), text)).otherwise(F.regexp_replace(text, WORD_PATTERN, f"$0{MARK}"))
+
+
+def word_blocks(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """(words, offsets of the texts in them) for portions of a column of marked texts; a text kept whole is one word."""
+    texts = texts.cast(pa.large_string())
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        block = texts.slice(first, last - first)
+        whole = pc.starts_with(block, MARK)
+        split = pc.split_pattern(pc.if_else(whole, "", block), MARK)
+        # Behind its last mark a text has one more part, which is empty: the place of a whole text.
+        last_part, is_whole = split.offsets.to_numpy()[1:] - 1, whole.to_numpy(zero_copy_only=False)
+        kept, replaced = np.ones(last_part[-1] + 1, bool), np.zeros(last_part[-1] + 1, bool)
+        kept[last_part[~is_whole]] = False
+        replaced[last_part[is_whole]] = True
+        words = pc.replace_with_mask(split.flatten(), pa.array(replaced), pc.utf8_slice_codeunits(block.filter(whole), 1))
+        yield words.filter(pa.array(kept)), np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], last_part + 1])]
+        first = last
 
 
 def encode_words(distinct: pa.Array, definition: str) -> pa.Array:
@@ -104,58 +123,49 @@ def encode_words(distinct: pa.Array, definition: str) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
-def word_blocks(lists: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a column of word lists, of about ``BLOCK_WORDS`` words; a longer list is a block of its own."""
-    ends, first = lists.offsets.to_numpy(), 0
-    while first < len(lists):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_WORDS, "right")) - 1)
-        yield lists.slice(first, last - first)
-        first = last
-
-
 def word_table(texts: DataFrame, definition: str) -> WordTable:
     """The most frequent words of a one-column table of texts, each encoded once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lists in word_blocks(batch.column(0)):
-                found = lists.flatten().value_counts()
-                yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["word", "n"])
+            for words, _ in word_blocks(batch.column(0)):
+                found = words.value_counts()
+                yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
 
     path = work_path(texts.sparkSession, "tokenizer_words")
-    split = texts.select(words(F.col(texts.columns[0]), definition).alias("words"))
+    split = texts.select(marked_words(F.col(texts.columns[0]), definition).alias("words"))
     split.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    frequent = vocabulary(texts.sparkSession.read.parquet(path), 0).words.cast(pa.string())
+    frequent = vocabulary(texts.sparkSession.read.parquet(path), 0).words
     return WordTable(frequent, encode_words(frequent, definition))
 
 
 def encode(text: Column, definition: str, table: WordTable | None = None) -> Column:
     """The ids of a text column, as array<int>; words in ``table`` are not encoded again."""
-    table = table or WordTable(pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
+    table = table or WordTable(pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32())))
 
     @F.arrow_udf("array<int>")
-    def ids_of(lists: pa.Array) -> pa.Array:
+    def ids_of(texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.list_(pa.int32()))]
-        for block in word_blocks(lists):
-            flat = block.flatten()
-            at = pc.index_in(flat, value_set=table.words)
-            others = flat.filter(at.is_null()).dictionary_encode()
+        for words, offsets in word_blocks(texts):
+            at = pc.index_in(words, value_set=table.words)
+            others = words.filter(at.is_null()).dictionary_encode()
             places = at.fill_null(0).to_numpy().astype(np.int64)
             places[at.is_null().to_numpy(zero_copy_only=False)] = len(table.words) + others.indices.to_numpy()
             encoded = pa.concat_arrays([table.ids, encode_words(others.dictionary, definition)])
             ends = np.concatenate([[0], np.cumsum(encoded.value_lengths().to_numpy()[places])])
-            bounds = block.offsets.to_numpy() - block.offsets[0].as_py()
-            parts.append(pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), encoded.take(pa.array(places)).flatten()))
+            parts.append(pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), encoded.take(pa.array(places)).flatten()))
         return pa.concat_arrays(parts)
 
-    return ids_of(words(text, definition))
+    return ids_of(marked_words(text, definition))
 
 
 def decode(ids: Column, definition: str) -> Column:
     """The text that a column of ids stands for."""
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.string())]
-        for block in word_blocks(lists):
+        parts, first, bounds_of = [pa.array([], pa.string())], 0, lists.offsets.to_numpy()
+        while first < len(lists):
+            last = max(first + 1, int(np.searchsorted(bounds_of, bounds_of[first] + BLOCK_IDS, "right")) - 1)
+            block, first = lists.slice(first, last - first), last
             joined = pieces(definition).take(block.flatten())
             _, ends, data = joined.buffers()
             ends = np.frombuffer(ends, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int64)

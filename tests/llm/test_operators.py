@@ -72,7 +72,7 @@ def test_passages_of_earlier_documents_are_removed(spark, texts):
 def test_tokens_equal_the_library_and_decode_exactly(spark):
     from tokenizers import Tokenizer
     definition = bpe.read_tokenizer()
-    texts = [*ODD, "don't  stop\n\n <|endoftext|> now<|endoftext|>", "naïve 🙂 日本語 １２"]
+    texts = [*ODD, "don't  stop\n\n <|endoftext|> now<|endoftext|>", "naïve 🙂 日本語 １２", "a \uFFFF b", "\uFFFF"]
     docs = table(spark, texts)
     frequent = bpe.word_table(docs.where("doc_id % 2 = 0").select("text"), definition)
     ids = docs.select("doc_id", bpe.encode(F.col("text"), definition, frequent).alias("ids"))
