@@ -35,8 +35,8 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S
                 .replace("S", r"\p{IsWhite_Space}"))
 #: Stands behind every word of a split text.  A text that holds it, or a special token, is encoded as a whole instead.
 MARK = "\uFFFF"
-#: Bytes of text that are encoded, or ids that are decoded, at a time.
-BLOCK_BYTES, BLOCK_IDS = 1 << 22, 500_000
+#: Bytes of text that are worked on at a time.
+BLOCK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -138,52 +138,58 @@ def word_table(texts: DataFrame, definition: str) -> WordTable:
     return WordTable(frequent, encode_words(frequent, definition))
 
 
-def encode(text: Column, definition: str, table: WordTable | None = None) -> Column:
-    """The ids of a text column, as array<int>; words in ``table`` are not encoded again."""
-    table = table or WordTable(pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32())))
+def tokenize(docs: DataFrame, definition: str, table: WordTable | None = None) -> DataFrame:
+    """``docs``, whose last column is the text, with its ids, the text decoded from them, and whether that is ``exact``, in its place.
 
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for words, offsets in word_blocks(texts):
-            at = pc.index_in(words, value_set=table.words)
-            others = words.filter(at.is_null()).dictionary_encode()
-            places = at.fill_null(0).to_numpy().astype(np.int64)
-            places[at.is_null().to_numpy(zero_copy_only=False)] = len(table.words) + others.indices.to_numpy()
-            encoded = pa.concat_arrays([table.ids, encode_words(others.dictionary, definition)])
-            ends = np.concatenate([[0], np.cumsum(encoded.value_lengths().to_numpy()[places])])
-            parts.append(pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), encoded.take(pa.array(places)).flatten()))
-        return pa.concat_arrays(parts)
+    Words in ``table`` are not encoded again.  Texts are worked on, and handed back, in small portions.
+    """
+    table = table or WordTable(pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32())))
+    names = [*docs.columns[:-1], "ids", "decoded", "exact"]
 
-    return ids_of(marked_words(text, definition))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for words, offsets in word_blocks(batch.column(len(names) - 3)):
+                at = pc.index_in(words, value_set=table.words)
+                others = words.filter(at.is_null()).dictionary_encode()
+                places = at.fill_null(0).to_numpy().astype(np.int64)
+                places[at.is_null().to_numpy(zero_copy_only=False)] = len(table.words) + others.indices.to_numpy()
+                encoded = pa.concat_arrays([table.ids, encode_words(others.dictionary, definition)])
+                ends = np.concatenate([[0], np.cumsum(encoded.value_lengths().to_numpy()[places])])
+                ids = pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), encoded.take(pa.array(places)).flatten())
+                text = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.cast(pa.string())), "")
+                decoded = decode_lists(ids, definition)
+                kept = [column.slice(first, len(ids)) for column in batch.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*kept, ids, decoded, pc.equal(text, decoded)], names)
+                first += len(ids)
+
+    rows = docs.withColumn(docs.columns[-1], marked_words(F.col(docs.columns[-1]), definition))
+    types = [f"`{n}` {t}" for n, t in docs.dtypes[:-1]]
+    return rows.mapInArrow(encode, ", ".join([*types, "ids array<int>, decoded string, exact boolean"]))
+
+
+def decode_lists(lists: pa.Array, definition: str) -> pa.Array:
+    """The text that each list of ids stands for."""
+    joined = pieces(definition).take(lists.flatten())
+    _, ends, data = joined.buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int64)
+    bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+    data = memoryview(data) if data is not None else b""
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string())
 
 
 def decode(ids: Column, definition: str) -> Column:
     """The text that a column of ids stands for."""
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        parts, first, bounds_of = [pa.array([], pa.string())], 0, lists.offsets.to_numpy()
-        while first < len(lists):
-            last = max(first + 1, int(np.searchsorted(bounds_of, bounds_of[first] + BLOCK_IDS, "right")) - 1)
-            block, first = lists.slice(first, last - first), last
-            joined = pieces(definition).take(block.flatten())
-            _, ends, data = joined.buffers()
-            ends = np.frombuffer(ends, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int64)
-            bounds = ends[block.offsets.to_numpy() - block.offsets[0].as_py()]
-            data = memoryview(data) if data is not None else b""
-            parts.append(pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string()))
-        return pa.concat_arrays(parts)
+        return decode_lists(lists, definition)
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
-    return token_digests(read_text_table(spark, tables_dir), read_tokenizer(tokenizer))
-
-
-def token_digests(docs: DataFrame, definition: str) -> DataFrame:
-    ids = docs.select("doc_id", encode(F.col("text"), definition, word_table(docs.select("text"), definition)).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("ids"), definition), 256).alias("decoded_sha256"))
+    definition, docs = read_tokenizer(tokenizer), read_text_table(spark, tables_dir)
+    return tokenize(docs.select("doc_id", "text"), definition, word_table(docs.select("text"), definition)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

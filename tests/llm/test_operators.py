@@ -75,12 +75,11 @@ def test_tokens_equal_the_library_and_decode_exactly(spark):
     texts = [*ODD, "don't  stop\n\n <|endoftext|> now<|endoftext|>", "naïve 🙂 日本語 １２", "a \uFFFF b", "\uFFFF"]
     docs = table(spark, texts)
     frequent = bpe.word_table(docs.where("doc_id % 2 = 0").select("text"), definition)
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), definition, frequent).alias("ids"))
-    assert ids.collect() == docs.select("doc_id", bpe.encode(F.col("text"), definition).alias("ids")).collect()
+    found = bpe.tokenize(docs, definition, frequent).withColumn("back", bpe.decode(F.col("ids"), definition)).orderBy("doc_id").collect()
     tokenizer = Tokenizer.from_str(definition)
-    for r in ids.withColumn("back", bpe.decode(F.col("ids"), definition)).collect():
-        text = texts[r.doc_id] or ""
-        assert r.ids == tokenizer.encode(text, add_special_tokens=False).ids and r.back == text
+    for r, text in zip(found, texts, strict=True):
+        assert r.ids == tokenizer.encode(text or "", add_special_tokens=False).ids and r.back == r.decoded == (text or "") and r.exact
+    assert found == bpe.tokenize(docs, definition).withColumn("back", bpe.decode(F.col("ids"), definition)).orderBy("doc_id").collect()
 
 
 def test_secrets_must_parse(spark):
