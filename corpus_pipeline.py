@@ -63,9 +63,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
     definition = bpe.read_tokenizer()
     table = bpe.word_table(docs.select("text"), definition)
-    return (docs.select("doc_id", "source", "text", bpe.encode(F.col("text"), definition, table).alias("ids"))
-            .select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                    (bpe.decode(F.col("ids"), definition) == F.coalesce("text", F.lit(""))).alias("exact")))
+    return bpe.tokenize(docs.select("doc_id", "source", "text"), definition, table).select(
+        "doc_id", "source", "ids", F.size("ids").alias("n_tokens"), "exact")
 
 
 STAGES = [
