@@ -101,12 +101,11 @@ def with_possible_partner(docs: DataFrame, size: int, percent: int) -> DataFrame
     n/8 that it shares with a partner, and the same holds for the partner.  So
     at least T/8 of them must occur in another document's first ones.  Every
     document starts with a balance of minus that number and gains one for each.
-    A shingle found in several documents of one batch counts for all of them at
-    once and travels on as one row, so a very common one costs a row per batch.
+    A shingle found in several documents of one block counts for all of them at
+    once and travels on as one row, so a very common one costs a row per block.
     """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs_of, gains = [], [], []
             for ids, n, text, hashes in _blocks(batch, size):
                 least = least_overlap(n, percent)
                 taken = n - least + np.maximum(1, n // 8)
@@ -121,14 +120,11 @@ def with_possible_partner(docs: DataFrame, size: int, percent: int) -> DataFrame
                 alone[:-1] &= new[1:]
                 here = np.bincount(text[~alone], minlength=len(n))
                 some = n > 0
-                keys += [hashes[new].view(np.int64), mix(ids[some].astype(np.uint64)).view(np.int64)]
-                docs_of += [pa.array(ids[text[new]], pa.int64(), mask=~alone[new]), pa.array(ids[some], pa.int64())]
-                gains += [pa.nulls(int(new.sum()), pa.int32()),
-                          pa.array((here - np.maximum(1, least // 8))[some], pa.int32())]
-            if keys:
+                keys = [hashes[new].view(np.int64), mix(ids[some].astype(np.uint64)).view(np.int64)]
+                docs_of = [pa.array(ids[text[new]], pa.int64(), mask=~alone[new]), pa.array(ids[some], pa.int64())]
+                gains = [pa.nulls(int(new.sum()), pa.int32()), pa.array((here - np.maximum(1, least // 8))[some], pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.concat_arrays(docs_of), pa.concat_arrays(gains)],
-                    ["key", "id", "gain"])
+                    [pa.array(np.concatenate(keys)), pa.concat_arrays(docs_of), pa.concat_arrays(gains)], ["key", "id", "gain"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def totals(keys: np.ndarray, ids: pa.Array, gains: pa.Array) -> pa.RecordBatch:
