@@ -38,6 +38,8 @@ THRESHOLD = 0.7
 SAMPLE = 20_000
 #: Words in the ordinary dictionary, the most widespread first.
 ORDINARY_WORDS = 4_000
+#: Words in the toxic dictionary besides, the most widespread first.
+TOXIC_WORDS = 4_000
 #: A word is toxic if it is in at least this share of the toxic texts, and so many times as widespread there as elsewhere.
 TOXIC_SHARE, TOXIC_LIFT, TOXIC_TEXTS = 0.01, 10, 4
 
@@ -110,7 +112,7 @@ def dictionaries(labelled: DataFrame) -> Model:
     is_toxic = ((F.col("toxic") >= max(TOXIC_TEXTS, TOXIC_SHARE * n_toxic))
                 & (F.col("toxic") * n_ordinary >= TOXIC_LIFT * n_toxic * (F.col("ordinary") + 0.5)))
     ordinary = codes(spread.where(~is_toxic & (F.col("ordinary") > 0)).orderBy(F.desc("ordinary"), "code").limit(ORDINARY_WORDS))
-    toxic = codes(spread.where(is_toxic).orderBy("toxic", "code").limit(ORDINARY_WORDS))
+    toxic = codes(spread.where(is_toxic).orderBy(F.desc("toxic"), "code").limit(TOXIC_WORDS))[::-1]
     # Codes that no word has keep the place of the toxic ones, so that references to ordinary words cost the same in both.
     blank = mix(toxic.view(np.uint64)).view(np.int64)
     common = ordinary[::-1].tobytes() or bytes(8)
@@ -159,4 +161,4 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train(docs, read_text_table(spark, tables_dir, "labels").where(~held_out))
     found = evidence(docs, model).withColumn("score", score(F.col("evidence"), model.limit))
     return found.select("doc_id", held_out.alias("held_out"), "score",
-                        (F.col("evidence") >= model.limit).cast("int").alias("predicted"), "evidence")
+                        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence")
