@@ -1,69 +1,47 @@
 """The daily city temperature summary kept current from the observation feed.
 
-The feed is read as a stream with the declared schema, in arrival
-(``received_at``) order.  An observation reaches the feed at most
-``max_lateness_days`` after it was made.  The event time is the start of the
-observation's calendar day (the zone-free day cast to a timestamp, one value
-per day whatever the session time zone), with a watermark one day longer than
-the lateness bound: the watermark never passes a day that can still receive
-rows, and state stays bounded.  Observations received later than the bound are
-left out of the summary, always, and ``late_observations`` lists them.  Re-sent observations
-repeat their whole row, so streaming deduplication on (obs_id, day) drops
-them and forgets an id once the watermark passes its day.  The summary
-groups by the day and the normalised city, so a day's aggregation state is
-evicted once the watermark passes it.  Each epoch's changed rows are
-written to ``results/epoch=<id>`` with overwrite, so a replayed epoch after a
-restart rewrites the same folder; ``current`` reads the latest row per
-(city, day).
+The feed is read as a stream with the declared schema.  Observations may be
+received in any order, however late, and re-sent.  Each epoch stores its
+observations by day and works out again, from everything stored for them, only
+the (city, day) pairs that got rows; re-sent observations repeat their obs_id and
+count once.  Nothing is held in streaming state, so nothing has to be forgotten.
+
+Both the observations and the changed summary rows of an epoch lie in a folder of
+its own, ``epoch=<id>``, written with overwrite: an epoch repeated after a restart
+writes the same rows again.  ``current`` reads the latest row per (city, day).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions import text as tx
-from tarmac.plans.weather import temp_celsius
+from tarmac.plans.weather import observation_keys, summarize_days
 from tarmac.sources.tables import AIRPORT_WEATHER
 
-# Longest delay, in days, between making an observation and receiving it.
-MAX_LATENESS_DAYS = 3
-
 SUMMARY_COLUMNS = ["city_key", "day", "n_obs", "n_temp", "mean_c", "min_c", "max_c"]
-
-
-def is_late(max_lateness_days: int) -> Column:
-    """Whether an observation was received after the lateness bound; not if either time is unknown."""
-    late = F.to_date("received_at") > F.date_add(F.to_date("observed_at"), max_lateness_days)
-    return F.coalesce(late, F.lit(False))
-
-
-def late_observations(spark: SparkSession, landing_dir: str, max_lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
-    """The observations that the summary leaves out, as they were received."""
-    return spark.read.schema(AIRPORT_WEATHER).parquet(landing_dir).where(is_late(max_lateness_days))
+STORED = "obs_id long, city_key string, temp_c double, epoch long, day date"
 
 
 def start(spark: SparkSession, landing_dir: str, work_dir: str, available_now: bool = True,
-          max_files_per_trigger: int = 1, max_lateness_days: int = MAX_LATENESS_DAYS) -> StreamingQuery:
-    raw = (spark.readStream.schema(AIRPORT_WEATHER).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing_dir).where(~is_late(max_lateness_days)))
-    day = F.to_date("observed_at")
-    obs = raw.select("obs_id", day.cast("timestamp").alias("day_start"), day.alias("day"),
-                     F.lower(tx.trim_ws("city")).alias("city_key"), temp_celsius().alias("temp_c"))
-    unique = (obs.withWatermark("day_start", f"{max_lateness_days + 1} days")
-              .dropDuplicates(["obs_id", "day_start"]))
-    summary = unique.groupBy("day_start", "day", "city_key").agg(
-        F.count(F.lit(1)).alias("n_obs"), F.count("temp_c").alias("n_temp"), F.avg("temp_c").alias("mean_c"),
-        F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c")).select(*SUMMARY_COLUMNS)
-    results = os.path.join(work_dir, "results")
+          max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the streaming query; it resumes from its checkpoint."""
+    raw = spark.readStream.schema(AIRPORT_WEATHER).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+    observations, results = os.path.join(work_dir, "observations"), os.path.join(work_dir, "results")
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(results, f"epoch={epoch_id}"))
-
-    writer = (summary.writeStream.foreachBatch(write_epoch).outputMode("update")
+        own = os.path.join(observations, f"epoch={epoch_id}")
+        batch.write.mode("overwrite").partitionBy("day").parquet(own)
+        session = batch.sparkSession
+        stored = session.read.schema(STORED).parquet(observations)
+        changed = stored.where(F.col("epoch") == epoch_id).select(F.col("city_key").alias("city"), F.col("day").alias("changed_day")).distinct()
+        again = stored.join(changed, (F.col("day") == F.col("changed_day")) & F.col("city_key").eqNullSafe(F.col("city")), "left_semi")
+        summarize_days(again).write.mode("overwrite").parquet(os.path.join(results, f"epoch={epoch_id}"))
+
+    writer = (observation_keys(raw).writeStream.foreachBatch(write_epoch)
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
     return writer.start()

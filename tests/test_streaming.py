@@ -116,13 +116,14 @@ def test_weather_stream_with_restart_equals_daily_summary(spark, scratch):
             assert (a is None and b is None) or abs(a - b) < 1e-9
 
 
-def test_observations_beyond_the_lateness_bound_are_listed_and_left_out(spark, scratch):
+def test_late_and_repeated_observations_count_after_a_restart(spark, scratch):
     made_up = made_up_observations()[:600]
-    late = (9001, "Brookmere", dt.datetime(2026, 6, 1, 9), dt.datetime(2026, 6, 10, 9), 30.0, "C", 90.0, 10.0, 8.0)
+    late = [(9001, "Brookmere", dt.datetime(2026, 6, 1, 9), dt.datetime(2026, 6, 10, 9), 30.0, "C", 90.0, 10.0, 8.0),
+            (9002, None, dt.datetime(2026, 6, 2, 9), dt.datetime(2027, 6, 2, 9), None, "C", 90.0, 10.0, 8.0)]
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
-    deliver(spark.createDataFrame([*made_up, late], AIRPORT_WEATHER), landing, "d")
-    weather_stream.start(spark, landing, work).awaitTermination()
-    assert [r["obs_id"] for r in weather_stream.late_observations(spark, landing).collect()] == [9001]
-    in_time = weather_plans.summarize_days(weather_plans.observation_keys(spark.createDataFrame(made_up, AIRPORT_WEATHER)))
-    count = lambda df: sorted((r["city_key"], r["day"], r["n_obs"]) for r in df.collect())
-    assert count(weather_stream.current(spark, work)) == count(in_time)
+    for tag, part in (("a", made_up), ("b", [*late, *made_up[:5]]), ("c", late)):
+        deliver(spark.createDataFrame(part, AIRPORT_WEATHER), landing, tag)
+        weather_stream.start(spark, landing, work).awaitTermination()
+    want = weather_plans.summarize_days(weather_plans.observation_keys(spark.createDataFrame([*made_up, *late], AIRPORT_WEATHER)))
+    short = lambda df: sorted(((r["city_key"], r["day"], r["n_obs"], r["n_temp"], r["max_c"]) for r in df.collect()), key=repr)
+    assert short(weather_stream.current(spark, work)) == short(want)
