@@ -5,7 +5,7 @@ import decimal
 
 import pytest
 
-from tarmac.plans import bookings, changes, schedule, seats, statements
+from tarmac.plans import bookings, changes, flights, ingest, reviews, schedule, seats, statements, weather
 from tarmac.sources.tables import SCHEMAS
 
 
@@ -94,3 +94,104 @@ def test_statement_of_named_subqueries(spark, store):
     tables = store(airlines=[(1, "x", None), (2, None, None), (3, "none", None)], flights=[
         flight(1, price="1.00"), flight(2, airline=2, price="9.00"), flight(3, airline=2, price=None), flight(4, airline=8, price="9.00")])
     assert rows(statements.airlines_above_mean(spark, tables)) == [(2, None, 1, 9.0)]
+
+
+def test_filter_by_divisors_or_cities(spark, store):
+    tables = store(flights=[
+        flight(1, airline=15), flight(2, airline=5), flight(3, "port margro", "b", airline=1), flight(4, "port margro", "dorven", airline=1),
+        flight(5, "Port Margro", "b", airline=1), flight(6, "port margro", None, airline=1), flight(7, None, "b", airline=None),
+        flight(8, "port margro", "Dorven", airline=None), flight(9, airline=0)])
+    assert [r[0] for r in rows(flights.logic_filter(spark, tables))] == [1, 3, 8, 9]
+
+
+def test_empty_values_per_column(spark, store):
+    tables = store(flights=[
+        flight(0, "", None, airline=0, price="0.00"), flight(1, " ", "b", airline=None, price=None), flight(2, leaves=None, arrives=None)])
+    assert {r[0]: r[1:] for r in rows(flights.empty_value_profile(spark, tables))} == {
+        "flight_id": (3, 0, 1), "airline_id": (3, 1, 1), "source": (3, 0, 1), "destination": (3, 1, 0),
+        "departure_time": (3, 1, 0), "arrival_time": (3, 1, 0), "price": (3, 1, 1)}
+
+
+def test_flights_of_unknown_airlines(spark, store):
+    tables = store(airlines=[(1, None, None), (1, "twice", None)], flights=[flight(1), flight(2, airline=2), flight(3, airline=None), flight(4, airline=2)])
+    assert rows(flights.orphan_flights(spark, tables)) == [(2, 2), (4, 2)]
+
+
+def test_feed_values_out_of_bounds(spark, store):
+    sent = lambda i, source="a", leaves="2026-01-01 10:00:00", arrives=None, price="1": (1, day(1), i, 1, source, "b", leaves, arrives, price)
+    tables = store(flight_inserts=[
+        sent(1), sent(2, source="é" * 50), sent(3, source="x" * 51), sent(4, leaves="2026-02-30 10:00:00"), sent(5, arrives=""),
+        sent(6, price="1.234"), sent(7, price=" -12.30 "), sent(8, price="123456789.00"), sent(None, leaves=None, price=None)])
+    assert [(r[2], r[3]) for r in rows(ingest.feed_bound_violations(spark, tables))] == [
+        (3, "source"), (4, "departure_time"), (5, "arrival_time"), (6, "price"), (8, "price")]
+
+
+def test_airline_catalog_rules(spark, store):
+    tables = store(airlines=[(1, "a", "b"), (2, None, "c" * 51), (3, "n" * 101, None), (4, "x", "c" * 50), (4, "x", "y"), (4, None, "y"), (5, "", "")])
+    assert rows(ingest.airline_catalog_issues(spark, tables)) == [
+        (2, "null_name"), (2, "wide_country"), (3, "wide_name"), (4, "dup_key"), (4, "null_name")]
+
+
+def test_fares_on_the_hour(spark, store):
+    half = dt.datetime(2026, 1, 2, 9, 30)
+    tables = store(flights=[flight(1, price="1.50"), flight(2, price=None), flight(3, leaves=half), flight(4, leaves=None), flight(5, leaves=half, airline=None)])
+    assert rows(flights.on_the_hour_fares(spark, tables)) == [(1, 4, 2, euros("1.50")), (None, 1, 0, euros("0.00"))]
+
+
+def test_measures_of_a_flight(spark, store):
+    tables = store(flights=[
+        flight(1, leaves=day(2, 10), arrives=dt.datetime(2026, 1, 2, 12, 30), price="8.00"), flight(2, leaves=day(2), arrives=day(2), price="-8.00"),
+        flight(3, leaves=dt.datetime(2026, 1, 2, 0, 10), arrives=day(2), price="1.00"), flight(4, arrives=None, price=None)])
+    found = {r[0]: r[1:] for r in rows(flights.flight_measures(spark, tables))}
+    assert found[1] == pytest.approx((150, 30, 3.2, 64.0, 2.0)) and found[4] == (None,) * 5
+    assert found[2][:3] == (0, 0, None) and found[2][3:] == pytest.approx((64.0, -2.0))
+    assert found[3][:2] == (-10, 50)
+
+
+def test_monthly_revenue_adds_up_by_month(spark, store):
+    tables = store(flights=[
+        flight(1, leaves=dt.datetime(2026, 3, 31, 23), price="2.00"), flight(2, leaves=day(1), price="1.00"), flight(3, leaves=day(9), price=None),
+        flight(4, leaves=None, price="4.00"), flight(5, leaves=dt.datetime(2026, 2, 1), price=None)])
+    assert [(r[1] and r[1].month, r[2], r[3], r[4]) for r in sorted(flights.monthly_revenue(spark, tables).collect(), key=lambda r: str(r[1]))] == [
+        (1, 2, euros("1.00"), euros("1.00")), (2, 1, euros("0.00"), euros("1.00")), (3, 1, euros("2.00"), euros("3.00")), (None, 1, euros("4.00"), euros("7.00"))]
+
+
+def test_boards_and_shares_of_routes(spark, store):
+    tables = store(flights=[
+        flight(4, price="2.00"), flight(3, " A", "b", price="2.00"), flight(5, "A", "B ", price="5.00", airline=2), flight(6, price=None, airline=None),
+        flight(7, "b", "a", price=None), flight(8, None, "a")])
+    assert rows(flights.route_fare_board(spark, tables)) == [("a", "b", 4, 3, 3.0, euros("2.00"), 3), ("b", "a", 1, 0, None, None, None)]
+    assert [r for r in rows(flights.route_airline_share(spark, tables)) if r[0] == "a"] == [
+        ("a", "b", 1, 2, 50.0), ("a", "b", 2, 1, 25.0), ("a", "b", None, 1, 25.0)]
+
+
+def test_countries_and_hours(spark, store):
+    tables = store(airlines=[(1, "x", " Norland"), (2, "y", "NORLAND"), (3, "z", None), (4, "no flights", "Elsewhere")], flights=[
+        flight(1, leaves=day(1, 5), price="1.00"), flight(2, leaves=day(2, 5), airline=2, price="4.00"), flight(3, leaves=None, airline=3, price=None),
+        flight(4, leaves=day(2, 6), airline=9)])
+    assert rows(flights.country_price_summary(spark, tables)) == [("NORLAND", 2, 2, 2.5), (None, 1, 1, None)]
+    assert [(r[0], r[1], r[-1]) for r in rows(flights.hourly_departure_profile(spark, tables)) if r[0] is not None] == [(5, 2, 50.0), (6, 1, 25.0)]
+
+
+def test_temperatures_round_half_to_even(spark, store):
+    seen = lambda i, value: (i, "a", day(1), day(1), value, "C", None, None, None)
+    tables = store(airport_weather=[seen(i, v) for i, v in enumerate([0.5, 1.5, 2.5, -0.5, -1.5, 2.4, None])])
+    assert [None if r[2] is None else int(r[2]) for r in sorted(weather.rounded_temperatures(spark, tables).collect())] == [0, 2, 2, 0, -2, 2, None]
+
+
+def test_tags_and_spending_per_passenger(spark, store):
+    booked = lambda i, who, tags, fares, fees: (i, who, day(1), None, fares and [(1, "1A", f) for f in fares], tags, fees)
+    tables = store(bookings=[
+        booked(1, 7, ["bag", "bag", None], [100, None], {"bag": 5, "seat": None}), booked(2, 7, ["meal", "bag"], None, None), booked(3, 8, None, [], {})])
+    assert rows(bookings.tag_counts(spark, tables)) == [(7, {"bag": 3, "meal": 1}), (8, {})]
+    assert rows(bookings.passenger_spend(spark, tables)) == [(7, 2, 100, 5, 105), (8, 1, 0, 0, 0)]
+
+
+def test_cabin_loads_and_review_scores(spark, store):
+    wrote = lambda i, on, rating, text="x": (i, on, day(1), "en", rating, text)
+    tables = store(airlines=[(1, "x", None), (2, "x", None)], flights=[flight(1), flight(2, airline=2), flight(3, airline=None)],
+                   seat_maps=[(1, 1, "economy", [[0, 5], [None]]), (2, 1, "economy", [[7]]), (3, 3, "economy", None), (4, None, "economy", [[1]])],
+                   reviews=[wrote(1, 1, 5, "A  b\n"), wrote(2, 2, 2, "a B"), wrote(3, 1, None, " "), wrote(4, None, 1, None), wrote(5, 3, 1, ""), wrote(6, 9, 1, "other")])
+    assert rows(seats.cabin_load_by_flight(spark, tables))[:1] == [(1, 1, 2, 12, 2)]
+    assert rows(reviews.review_scores_by_airline(spark, tables)) == [("x", 3, 3.5)]
+    assert rows(reviews.copy_groups(spark, tables)) == [(1, 1, 2), (2, 1, 2)]
