@@ -5,7 +5,7 @@ import decimal
 
 import pytest
 
-from tarmac.plans import bookings, changes, flights, ingest, reviews, schedule, seats, statements, weather
+from tarmac.plans import bookings, changes, flights, ingest, reports, reviews, schedule, seats, statements, weather
 from tarmac.sources.tables import SCHEMAS
 
 
@@ -195,3 +195,29 @@ def test_cabin_loads_and_review_scores(spark, store):
     assert rows(seats.cabin_load_by_flight(spark, tables))[:1] == [(1, 1, 2, 12, 2)]
     assert rows(reviews.review_scores_by_airline(spark, tables)) == [("x", 3, 3.5)]
     assert rows(reviews.copy_groups(spark, tables)) == [(1, 1, 2), (2, 1, 2)]
+
+
+def test_airlines_of_one_name_are_merged(spark, store, tmp_path):
+    tables = store(airlines=[(3, "Alder", "x"), (2, " ALDER\t", "y"), (5, None, None), (6, None, None), (7, " ", None), (8, "", None)],
+                   flights=[flight(i, airline=a) for i, a in enumerate([3, 2, 5, 6, 7, 8, None, 99])])
+    once = reports.airline_merge(spark, tables, str(tmp_path / "once"))
+    assert [r[1] for r in rows(once)] == [2, 2, 5, 6, 7, 8, None, 99]
+    assert [r[0] for r in rows(spark.read.parquet(str(tmp_path / "once/airlines.parquet")))] == [2, 5, 6, 7, 8]
+    assert rows(reports.airline_merge(spark, str(tmp_path / "once"), str(tmp_path / "twice"))) == rows(once)
+
+
+def test_scorecard_counts_everything_once(spark, store):
+    tables = store(airlines=[(1, "x", None), (2, "x", None)], flights=[flight(1), flight(2), flight(3, airline=None)],
+                   bookings=[(i, 7, day(1), None, legs, None, None) for i, legs in enumerate([[(1, "1A", 5), (1, "1B", None), None], [(3, "1A", 9)], None])],
+                   reviews=[(i, on, day(1), "en", rating, "") for i, (on, rating) in enumerate([(1, 4), (1, None), (2, 1), (None, 5), (9, 5)])],
+                   seat_maps=[(1, 1, "a", [[1, None], [2]]), (2, 1, "a", [[1, None], [2]]), (3, None, "a", [[50]]), (4, 2, "a", None)])
+    assert rows(reports.airline_scorecard(spark, tables)) == [(1, "x", 2, 2, 5, 3, 2.5, 6), (2, "x", 0, 0, 0, 0, None, 0)]
+
+
+def test_retention_and_ratings(spark, store):
+    booked = lambda who, month, d=1: (0, who, dt.datetime(2026, month, d), None, None, None, None)
+    tables = store(bookings=[booked(1, 1, 31), booked(1, 3), booked(1, 3), booked(2, 1), booked(3, 3)],
+                   reviews=[(1, 1, day(1), "en", 5, "Été été 7x"), (2, 1, day(1), "en", 2, "x"), (3, 1, day(1), "en", None, "x"), (4, 1, day(1), "en", 1, None)])
+    first = lambda month: dt.date(2026, month, 1)
+    assert rows(reports.passenger_retention(spark, tables)) == [(first(1), 0, 2, 1.0), (first(1), 2, 1, 0.5), (first(3), 0, 1, 1.0)]
+    assert rows(reports.rating_by_term(spark, tables)) == [("x", 2, 3.5), ("été", 1, 5.0)]

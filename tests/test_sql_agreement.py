@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tarmac.plans import bookings, changes, flights, ingest, reviews, schedule, seats, statements, weather
+from tarmac.plans import bookings, changes, flights, ingest, reports, reviews, schedule, seats, statements, weather
 from tests.conftest import DATA_ROOT
 from tests.oracle import assert_matches
 
@@ -109,6 +109,10 @@ PAIRS = {
     "departure_weather": (schedule.departure_weather, schedule.DEPARTURE_WEATHER_SQL),
     "peak_airborne": (schedule.peak_airborne, schedule.PEAK_AIRBORNE_SQL),
     "fare_list": (schedule.fare_list, schedule.FARE_LIST_SQL),
+    "airline_merge": (reports.airline_merge, reports.AIRLINE_MERGE_SQL),
+    "airline_scorecard": (reports.airline_scorecard, reports.AIRLINE_SCORECARD_SQL),
+    "passenger_retention": (reports.passenger_retention, reports.PASSENGER_RETENTION_SQL),
+    "rating_by_term": (reports.rating_by_term, reports.RATING_BY_TERM_SQL),
     "fare_change_log": (changes.fare_change_log, changes.FARE_CHANGE_LOG_SQL),
     "route_second_cheapest": (schedule.route_nth_cheapest, schedule.ROUTE_SECOND_CHEAPEST_SQL),
     "load_sheets": (seats.load_sheets, seats.LOAD_SHEETS_SQL),
