@@ -3,7 +3,9 @@
 Notices are often wrapped, so a text block is a line together with the words that
 follow it: for a template of k words the next k - 1, so that a notice which begins
 anywhere in the line is in the block as a whole.  The block matches the template if
-it holds at least ``CONTAINMENT`` of its distinct words, in any order, among any others.
+``REACH`` times k consecutive words of it hold at least ``CONTAINMENT`` of the template's
+distinct words, in any order, among any others.  Words scattered over a long line match
+nothing.
 
 Only few blocks are compared.  Words are ordered by how often they occur in all
 documents, rare ones first.  A block that matches a template of n words must share
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.texts import read_text_table
 
 CONTAINMENT = 0.9
+REACH = 2
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
@@ -118,10 +121,14 @@ def template_matches(docs: DataFrame, id_col: str, text_col: str, templates: dic
     line = F.substring_index("block", "\n", 1)
     behind = F.btrim(F.regexp_replace(F.substring("block", F.length(line) + 1, F.length("block")), BETWEEN_WORDS, " "))
     own = F.concat(split_words(line), F.slice(F.split(behind, " "), F.lit(1), F.col("more")))
+    # The best stretch starts with a word of the template.
+    starts = F.filter(F.sequence(F.lit(1), F.size("own")), lambda i: F.array_contains("words", F.element_at("own", i)))
+    closest = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("own", i, REACH * F.col("length"))))))
     return (blocks.join(F.broadcast(listed), "word")  # a few rows for each template
             .where((F.size("held") >= F.col("need")) & (left >= F.col("need"))
                    & (F.size(F.array_intersect("held", "words")) >= F.col("need")))
-            .select("id", "label", "need", "words", F.size(F.array_intersect("words", own)).alias("overlap"))
+            .select("id", "label", "need", "words", (F.col("more") + 1).alias("length"), own.alias("own"))
+            .select("id", "label", "need", "words", closest.alias("overlap"))
             .where("overlap >= need")
             .groupBy("id", "label").agg(F.max(F.col("overlap") / F.size("words")).alias("containment")))
 
