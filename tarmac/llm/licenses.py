@@ -121,14 +121,16 @@ def template_matches(docs: DataFrame, id_col: str, text_col: str, templates: dic
     line = F.substring_index("block", "\n", 1)
     behind = F.btrim(F.regexp_replace(F.substring("block", F.length(line) + 1, F.length("block")), BETWEEN_WORDS, " "))
     own = F.concat(split_words(line), F.slice(F.split(behind, " "), F.lit(1), F.col("more")))
-    # The best stretch starts with a word of the template.
-    starts = F.filter(F.sequence(F.lit(1), F.size("own")), lambda i: F.array_contains("words", F.element_at("own", i)))
-    closest = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("own", i, REACH * F.col("length"))))))
+    def closest(own: Column) -> Column:
+        """The most template words in one stretch; the best stretch starts with such a word."""
+        starts = F.filter(F.sequence(F.lit(1), F.size(own)), lambda i: F.array_contains("words", F.element_at(own, i)))
+        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice(own, i, REACH * (F.col("more") + 1))))))
+
     return (blocks.join(F.broadcast(listed), "word")  # a few rows for each template
             .where((F.size("held") >= F.col("need")) & (left >= F.col("need"))
                    & (F.size(F.array_intersect("held", "words")) >= F.col("need")))
-            .select("id", "label", "need", "words", (F.col("more") + 1).alias("length"), own.alias("own"))
-            .select("id", "label", "need", "words", closest.alias("overlap"))
+            # As a lambda's argument the words are split once, not for every stretch.
+            .select("id", "label", "need", "words", F.get(F.transform(F.array(own), closest), F.lit(0)).alias("overlap"))
             .where("overlap >= need")
             .groupBy("id", "label").agg(F.max(F.col("overlap") / F.size("words")).alias("containment")))
 
