@@ -2,9 +2,9 @@
 
 Scale notes
 -----------
-* Dimension joins broadcast the small side only after checking its row count
-  against a bound (reading at most ``bound + 1`` rows); beyond the bound the
-  join is left to the planner (sort-merge, with adaptive skew splitting).
+* Dimension joins broadcast the small side only after checking its rows and
+  bytes, added up where they lie, against a bound; beyond it the join is left
+  to the planner (sort-merge, with adaptive skew splitting).
 * Grouped summaries are written as plain ``groupBy().agg()`` so Spark
   combines partial aggregates map-side before the shuffle; a key holding a
   third of the rows costs one partial row per task, not a hot reducer.
@@ -34,11 +34,11 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
 
 
 def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
-    """(rows, bytes) of ``df``, reading at most ``max_rows + 1`` rows.
+    """(rows, bytes) of ``df``; more than ``max_rows`` rows are told as ``max_rows + 1``.
 
     Text and binary values count their bytes, nested values the bytes of
-    their JSON form, fixed-width values ``FIXED_VALUE_BYTES`` each; one
-    aggregation over the limited rows measures all of them.
+    their JSON form, fixed-width values ``FIXED_VALUE_BYTES`` each.  Every task
+    adds up its own part, so only sums are moved.
     """
     sizes = []
     fixed = 0
@@ -51,15 +51,13 @@ def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
             sizes.append(F.coalesce(F.sum(F.octet_length(F.to_json(c))), F.lit(0)))
         else:
             fixed += FIXED_VALUE_BYTES
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)), *sizes).first()
-    n_rows = row[0]
-    return n_rows, n_rows * fixed + sum(int(v) for v in row[1:])
+    row = df.agg(F.count(F.lit(1)), *sizes).first()
+    return min(row[0], max_rows + 1), row[0] * fixed + sum(int(v) for v in row[1:])
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND,
                    max_bytes: int = BROADCAST_BYTE_BOUND) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and at most
-    ``max_bytes`` of measured data (reads at most max_rows + 1 rows)."""
+    """True when ``df`` has at most ``max_rows`` rows and at most ``max_bytes`` of measured data."""
     n_rows, n_bytes = measured_size(df, max_rows)
     return n_rows <= max_rows and n_bytes <= max_bytes
 

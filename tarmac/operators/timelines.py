@@ -62,6 +62,58 @@ def most_at_once(periods: DataFrame, key: str, start: str, end: str, span_micros
         f"_key.{key}", "n_periods", F.col("_best.held").alias("peak"), F.col("_best._at").alias("peak_from"))
 
 
+def least_within(moments: DataFrame, offers: DataFrame, key: str, at: str, value: str, span: int, n_spans: int) -> DataFrame:
+    """Each distinct (``key``, ``at``) of ``moments`` with the smallest ``value`` offered for the key from then until ``n_spans`` spans later.
+
+    ``at`` is a whole number, and ``span`` is in its unit; both ends of the stretch
+    count.  The stretch ends in the span ``n_spans`` after the one it begins in, so
+    the smallest value is that of three parts: the rest of the first span, the whole
+    spans between, and the beginning of the last one.  No pairs are formed.  NULL
+    keys and moments match nothing and are left out; so are moments without an offer.
+    """
+    known = F.col(key).isNotNull() & F.col(at).isNotNull()
+    empty = F.lit(None).cast(offers.schema[value].dataType).alias(value)
+    begins = moments.where(known).select(key, at, empty, F.lit(True).alias("_begins"), F.lit(False).alias("_ends"))
+    ends = moments.where(known).select(key, (F.col(at) + span * n_spans).alias(at), empty, F.lit(False).alias("_begins"), F.lit(True).alias("_ends"))
+    offered = offers.where(known).select(key, at, value, F.lit(False).alias("_begins"), F.lit(False).alias("_ends"))
+    marks = (offered.unionByName(begins).unionByName(ends).groupBy(key, at)
+             .agg(F.min(value).alias(value), F.max("_begins").alias("_begins"), F.max("_ends").alias("_ends"))
+             .withColumn("_span", F.floor(F.col(at) / F.lit(span))))
+    one_span = Window.partitionBy(key, "_span").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edges = marks.select(key, at, "_span", "_begins", "_ends", F.min(value).over(one_span.orderBy(at)).alias("_so_far"),
+                         F.min(value).over(one_span.orderBy(F.desc(at))).alias("_rest"))
+    between = Window.partitionBy(key).orderBy("_span").rangeBetween(1, n_spans - 1)
+    whole = marks.groupBy(key, "_span").agg(F.min(value).alias("_least")).select(key, "_span", F.min("_least").over(between).alias("_between"))
+    first = edges.where("_begins").join(whole, [key, "_span"]).select(key, at, F.least("_rest", "_between").alias(value))
+    last = edges.where("_ends").select(key, (F.col(at) - span * n_spans).alias(at), F.col("_so_far").alias(value))
+    return first.unionByName(last).groupBy(key, at).agg(F.min(value).alias(value)).where(F.col(value).isNotNull())
+
+
+def clashes(periods: DataFrame, key: str, start: str, end: str, span_micros: int = DAY_MICROS) -> DataFrame:
+    """``periods`` that share a moment with another period of their key, and with how many (``n_clashes``).
+
+    A period runs from ``start`` up to, not including, ``end``; those with a NULL
+    or without any length are left out, and so are NULL keys.  Those that begin
+    before a period ends, less those that have ended when it begins, are the period
+    itself and what it clashes with: counting needs no pairs.
+    """
+    real = periods.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
+    begin = real.select(key, F.col(start).alias("_at"), F.lit(1).alias("_begun"), F.lit(0).alias("_ended"))
+    finish = real.select(key, F.col(end).alias("_at"), F.lit(0).alias("_begun"), F.lit(1).alias("_ended"))
+    events = (begin.unionByName(finish).groupBy(key, "_at").agg(F.sum("_begun").alias("_begun"), F.sum("_ended").alias("_ended"))
+              .withColumn("_span", _span("_at", span_micros)))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy(key, "_span").agg(F.sum("_begun").alias("_b"), F.sum("_ended").alias("_e")).select(
+        key, "_span", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_b", "_e")])
+    so_far = Window.partitionBy(key, "_span").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = events.select(key, "_at", "_span", (F.sum("_begun").over(so_far) - F.col("_begun")).alias("_begun"),
+                           F.sum("_ended").over(so_far).alias("_ended")).join(carried, [key, "_span"])
+    begun = counts.select(key, F.col("_at").alias(end), (F.col("_b") + F.col("_begun")).alias("_begun"))
+    ended = counts.select(key, F.col("_at").alias(start), (F.col("_e") + F.col("_ended")).alias("_ended"))
+    return (real.join(begun, [key, end]).join(ended, [key, start])
+            .withColumn("n_clashes", F.col("_begun") - F.col("_ended") - 1).where("n_clashes > 0").select(*periods.columns, "n_clashes"))
+
+
 def earliest_arrivals(links: DataFrame, start: str, ready: Column) -> DataFrame:
     """(place, arrives, link_id): the earliest arrival at every place that ``links`` reach from ``start``.
 

@@ -16,6 +16,7 @@ from tarmac.functions import arrays as arr
 from tarmac.functions import maps as mp
 from tarmac.functions import text as tx
 from tarmac.operators import relational as rel
+from tarmac.operators import timelines
 from tarmac.operators import windows as win
 from tarmac.sources.tables import read_table
 
@@ -359,3 +360,21 @@ WITH c AS (
 SELECT flight_id, seat, count(*) AS n_bookings, list(booking_id ORDER BY booking_id) AS booking_ids
 FROM c WHERE flight_id IS NOT NULL AND seat <> '' GROUP BY flight_id, seat HAVING count(*) > 1
 """
+
+
+def passenger_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights of a passenger that are in the air together with another flight they booked, and with how many."""
+    booked = (_bookings(spark, tables_dir).select("passenger_id", F.explode("legs").alias("leg"))
+              .select("passenger_id", "leg.flight_id").where("flight_id is not null").distinct())
+    times = read_table(spark, tables_dir, "flights").select("flight_id", "departure_time", "arrival_time").where("departure_time < arrival_time")
+    return timelines.clashes(rel.join_dimension(booked, times, "flight_id"), "passenger_id", "departure_time", "arrival_time").select(
+        "passenger_id", "flight_id", "n_clashes")
+
+
+PASSENGER_CLASHES_SQL = """
+WITH b AS (
+  SELECT DISTINCT passenger_id, leg.flight_id AS flight_id FROM (SELECT passenger_id, unnest(legs) AS leg FROM bookings)),
+f AS (SELECT passenger_id, flight_id, departure_time AS a, arrival_time AS z FROM b JOIN flights USING (flight_id) WHERE arrival_time > departure_time)
+SELECT x.passenger_id, x.flight_id, count(*) AS n_clashes
+FROM f x JOIN f y ON x.passenger_id = y.passenger_id AND x.flight_id <> y.flight_id AND x.a < y.z AND y.a < x.z GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Jobs over the flight schedule in time: connections, weather at departure, flights in the air, the numbered fare list."""
+"""Jobs over the flight schedule: connections, flights back, weather at departure, flights in the air, fares listed and estimated."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import text as tx
+from tarmac.functions.numeric import epoch_micros
 from tarmac.operators import timelines
+from tarmac.operators.estimates import estimate_missing
 from tarmac.operators import windows as win
 from tarmac.plans.flights import HUB_CITY, PRICE_RANK_BY_NAME_SQL, price_rank_by_name
 from tarmac.plans.weather import temp_celsius
 from tarmac.sources.tables import read_table
 
 TRAVEL_START = "2026-01-01 00:00:00"
+RETURN_DAYS = 14            # how long after landing a flight back may leave
 _CITY = r"lower(regexp_replace({}, '^[\s\p{{Z}}\x0b\x85]+|[\s\p{{Z}}\x0b\x85]+$', '', 'g'))"
 
 
@@ -118,3 +121,53 @@ SELECT source, destination, price AS second_price FROM (
   WHERE source IS NOT NULL AND destination IS NOT NULL AND price IS NOT NULL)
 WHERE n = 2
 """
+
+
+def return_trip_fares(spark: SparkSession, tables_dir: str, days: int = RETURN_DAYS) -> DataFrame:
+    """Every flight with the cheapest flight back that leaves within ``days`` (two or more) of its landing, and both fares together.
+
+    Of equally cheap flights back the first to leave counts, then the smallest
+    flight_id.  Flights that lack a city, a time or a price, or that take no time,
+    have no flight back and are none.
+    """
+    flights = read_table(spark, tables_dir, "flights").select(
+        "flight_id", "price", city_key("source").alias("a"), city_key("destination").alias("b"),
+        epoch_micros("departure_time").alias("leaves"), epoch_micros("arrival_time").alias("lands"))
+    usable = F.expr("a is not null and b is not null and price is not null and coalesce(lands > leaves, false)")
+    flown = flights.where(usable)
+    landings = flown.select(F.struct(F.col("b").alias("start"), F.col("a").alias("end")).alias("route"), F.col("lands").alias("at"))
+    offers = flown.select(F.struct(F.col("a").alias("start"), F.col("b").alias("end")).alias("route"), F.col("leaves").alias("at"),
+                          F.struct("price", "leaves", "flight_id").alias("back"))
+    found = timelines.least_within(landings, offers, "route", "at", "back", timelines.DAY_MICROS, days).select(
+        F.col("route.start").alias("b"), F.col("route.end").alias("a"), F.col("at").alias("lands"), "back")
+    nothing = F.lit(None).cast(found.schema["back"].dataType).alias("back")
+    trips = (flown.join(found, ["a", "b", "lands"], "left").select("flight_id", "price", "back")
+             .unionByName(flights.where(~usable).select("flight_id", "price", nothing)))
+    return trips.select("flight_id", F.col("back.flight_id").alias("return_flight_id"), F.col("back.price").alias("return_price"),
+                        (F.col("price") + F.col("back.price")).alias("total_price"))
+
+
+RETURN_TRIP_FARES_SQL = f"""
+WITH f AS (
+  SELECT flight_id, {_CITY.format("source")} AS a, {_CITY.format("destination")} AS b, departure_time AS leaves, arrival_time AS lands, price
+  FROM flights WHERE arrival_time > departure_time AND price IS NOT NULL),
+best AS (
+  SELECT o.flight_id, arg_min(struct_pack(id := r.flight_id, price := r.price, total := o.price + r.price),
+                              struct_pack(p := r.price, t := r.leaves, i := r.flight_id)) AS r
+  FROM f o JOIN f r ON r.a = o.b AND r.b = o.a AND r.leaves BETWEEN o.lands AND o.lands + INTERVAL {RETURN_DAYS * 24} HOUR GROUP BY ALL)
+SELECT flight_id, r.id AS return_flight_id, r.price AS return_price, r.total AS total_price FROM flights LEFT JOIN best USING (flight_id)
+"""
+
+
+def fare_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimated fare for every flight stored without a price: the median fare of flights like it.
+
+    Fares follow the time in the air most closely, so flights are alike when they
+    take about as long (within a tenth, or else within a factor of two); where the
+    times are unknown or impossible, when they fly the same route.
+    """
+    flights = read_table(spark, tables_dir, "flights")
+    hours = (epoch_micros("arrival_time") - epoch_micros("departure_time")) / F.lit(3_600_000_000)
+    octave = F.when(hours > 0, F.log2(hours))
+    route = F.when(F.col("source").isNotNull() & F.col("destination").isNotNull(), F.struct(city_key("source"), city_key("destination")))
+    return estimate_missing(flights, "price", [F.floor(octave * 8), F.floor(octave), route], "est_price").select("flight_id", "est_price")

@@ -115,6 +115,8 @@ PAIRS = {
     "rating_by_term": (reports.rating_by_term, reports.RATING_BY_TERM_SQL),
     "fare_change_log": (changes.fare_change_log, changes.FARE_CHANGE_LOG_SQL),
     "route_second_cheapest": (schedule.route_nth_cheapest, schedule.ROUTE_SECOND_CHEAPEST_SQL),
+    "return_trip_fares": (schedule.return_trip_fares, schedule.RETURN_TRIP_FARES_SQL),
+    "passenger_clashes": (bookings.passenger_clashes, bookings.PASSENGER_CLASHES_SQL),
     "load_sheets": (seats.load_sheets, seats.LOAD_SHEETS_SQL),
     "double_booked_seats": (bookings.double_booked_seats, bookings.DOUBLE_BOOKED_SEATS_SQL),
     "airlines_above_mean": (statements.airlines_above_mean, statements.AIRLINES_ABOVE_MEAN_SQL),

@@ -56,6 +56,33 @@ def test_most_at_once_counts_every_moment(spark, draw, span):
     assert {r.k: tuple(r)[1:] for r in found} == want
 
 
+@pytest.mark.parametrize("n_spans", [2, 5])
+def test_least_within_looks_at_every_offer(spark, draw, n_spans):
+    rng, key, _ = draw
+    at = lambda: rng.choice([None] + list(range(-20, 120)))
+    asked = [(key(), at()) for _ in range(300)] + [("alone", 3), ("hot", -500), ("hot", 900)]
+    offers = [(key(), at(), rng.choice([None, 1, 1, 2, 3, 9])) for _ in range(150)]
+    found = timelines.least_within(spark.createDataFrame(asked, "k string, at long"), spark.createDataFrame(offers, "k string, at long, v int"),
+                                   "k", "at", "v", 7, n_spans).collect()
+    want = {}
+    for k, t in asked:
+        held = [v for name, u, v in offers if None not in (k, t, u, v) and name == k and t <= u <= t + 7 * n_spans]
+        if held:
+            want[k, t] = min(held)
+    assert {(r.k, r.at): r.v for r in found} == want and len(found) == len(want)
+
+
+@pytest.mark.parametrize("span", [3 * HOUR, 10_000 * HOUR])
+def test_clashes_equal_a_comparison_of_all_pairs(spark, draw, span):
+    rng, key, hours = draw
+    rows = [(i, key(), moment(a := hours()), moment(None if a is None else a + rng.choice([-1, 0, 0.5, 1, 4]))) for i in range(200)]
+    rows += [(900, "touching", moment(0), moment(1)), (901, "touching", moment(1), moment(2)), (902, "b", moment(3), None)]
+    found = timelines.clashes(spark.createDataFrame(rows, "id int, k string, a timestamp_ntz, b timestamp_ntz"), "k", "a", "b", span)
+    real = [r for r in rows if None not in r and r[2] < r[3]]
+    want = {i: n for i, k, a, b in real if (n := sum(k == l and a < d and c < b for _, l, c, d in real) - 1)}
+    assert {r.id: r.n_clashes for r in found.collect()} == want and found.columns == ["id", "k", "a", "b", "n_clashes"]
+
+
 def test_earliest_arrivals_equal_a_search_over_all_links(spark):
     rng = random.Random(9)
     places = [f"p{i}" for i in range(12)] + [None]
