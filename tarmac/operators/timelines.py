@@ -84,9 +84,11 @@ def least_within(moments: DataFrame, offers: DataFrame, key: str, at: str, value
                          F.min(value).over(one_span.orderBy(F.desc(at))).alias("_rest"))
     between = Window.partitionBy(key).orderBy("_span").rangeBetween(1, n_spans - 1)
     whole = marks.groupBy(key, "_span").agg(F.min(value).alias("_least")).select(key, "_span", F.min("_least").over(between).alias("_between"))
-    first = edges.where("_begins").join(whole, [key, "_span"]).select(key, at, F.least("_rest", "_between").alias(value))
-    last = edges.where("_ends").select(key, (F.col(at) - span * n_spans).alias(at), F.col("_so_far").alias(value))
-    return first.unionByName(last).groupBy(key, at).agg(F.min(value).alias(value)).where(F.col(value).isNotNull())
+    parts = F.array_compact(F.array(
+        F.when(F.col("_begins"), F.struct(F.col(at).alias("at"), F.least("_rest", "_between").alias("value"))),
+        F.when(F.col("_ends"), F.struct((F.col(at) - span * n_spans).alias("at"), F.col("_so_far").alias("value")))))
+    return (edges.join(whole, [key, "_span"]).select(key, F.explode(parts).alias("_part"))
+            .groupBy(key, F.col("_part.at").alias(at)).agg(F.min("_part.value").alias(value)).where(F.col(value).isNotNull()))
 
 
 def clashes(periods: DataFrame, key: str, start: str, end: str, span_micros: int = DAY_MICROS) -> DataFrame:
