@@ -21,31 +21,33 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents, repeated rows once, with a distinct ``row_id``: their doc_id wherever that is possible.
+    """(doc, row_id): the documents as records, repeated ones once, each with its doc_id wherever that is distinct.
 
     Rows without an id, and all but one of those that share an id, are numbered
     behind the largest id.  Only these are stored again, so that they keep their number.
     """
     unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select(F.col("doc_id").alias("unclear"))
-    own = docs.withColumn("row_id", F.col("doc_id").cast("long"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    own = rows.withColumn("row_id", F.col("doc.doc_id").cast("long"))
     if unclear.isEmpty():
         return own
-    same = F.col("doc_id").eqNullSafe(F.col("unclear"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("unclear"))
     path = work_path(spark, "numbered_rows")
-    docs.join(unclear, same, "left_semi").distinct().withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    rows.join(unclear, same, "left_semi").distinct().withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    firsts = numbered.where("doc_id is not null").groupBy("doc_id").agg(F.min("number").alias("number")).withColumn("first", F.lit(True))
+    firsts = (numbered.where("doc.doc_id is not null").groupBy("doc.doc_id").agg(F.min("number").alias("number"))
+              .select("number", F.lit(True).alias("first")))
     behind = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
-    row_id = F.when(F.col("first"), F.col("doc_id")).otherwise(F.col("number") + behind).cast("long")
+    row_id = F.when(F.col("first"), F.col("doc.doc_id")).otherwise(F.col("number") + behind).cast("long")
     return own.join(unclear, same, "left_anti").unionByName(
-        numbered.join(firsts, ["doc_id", "number"], "left").select(*docs.columns, row_id.alias("row_id")))
+        numbered.join(firsts, "number", "left").select("doc", row_id.alias("row_id")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every group of near-duplicates."""
     rows = with_row_ids(spark, docs)
-    surplus = ngram_join.ngram_components(rows, "row_id").where("id != component").select(F.col("id").alias("row_id"))
-    return rows.join(surplus, "row_id", "left_anti").select(docs.columns)
+    surplus = ngram_join.ngram_components(rows, "row_id", "doc.text").where("id != component").select(F.col("id").alias("row_id"))
+    return rows.join(surplus, "row_id", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
