@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>"
-CONTROL = re.compile(r"(\\*)(### |</turn>)")
+CONTROL = re.compile(r"(?<!\\)(\\*+)(### |</turn>)")
 ROLE = re.compile(r"### ((?:[^\\:\n]|\\[\\:n])*): ")
 
 Turn = tuple[str, str]

@@ -69,7 +69,7 @@ def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0, seed: int = SEED,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The documents repeated to the target weights and shuffled, with the columns of ``docs``.
+    """The documents repeated to the target weights and shuffled, with the columns of ``docs``, whatever they are called.
 
     The output holds about ``epochs`` times the characters of the input.
     """
@@ -78,12 +78,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
         F.col("source").alias("_source"), poisson_steps(F.coalesce("rate", F.lit(0.0))).alias("_steps")).checkpoint()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    draw = uniform(F.lit(seed), F.col(id_col))
+    drawn = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_from"),
+                        uniform(F.lit(seed), F.col(id_col)).alias("_draw"))
     copies = F.size(F.filter("_steps", lambda step: step <= F.col("_draw")))
-    return (docs.withColumn("_draw", draw).join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .orderBy(F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_copy"))).select(*docs.columns))
+    return (drawn.join(rates, F.col("_from").eqNullSafe(F.col("_source"))).select("_row", "_id", copies.alias("_copies"))
+            .where("_copies > 0").select("_row", "_id", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+            .orderBy(F.xxhash64(F.lit(seed + 1), F.col("_id"), F.col("_copy"))).select("_row.*"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,6 +177,21 @@ def stored_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(build, "id long, n long, code_a long, code_b long, shingles array<long>")
 
 
+def links_to_first(sets: DataFrame) -> DataFrame:
+    """(id, first): every document but the first of those with equal sets, and that first one.
+
+    Copies of one text are dealt out to as many parts as the session has shuffle
+    partitions; each part meets the first document on its own.
+    """
+    text = ["n", "code_a", "code_b"]
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sets.select("id", *text, F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
+    in_part = dealt.groupBy(*text, "part").agg(F.min("id").alias("first"))
+    firsts = in_part.groupBy(*text).agg(F.min("first").alias("first"))  # one row per part and text at most
+    return (dealt.join(in_part.drop("first").join(firsts, text), [*text, "part"])
+            .where("id != first").select("id", "first"))
+
+
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
                      percent: int = PERCENT, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(id, component) of the documents that link with another one.
@@ -188,9 +203,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     able = with_possible_partner(docs, size, percent).checkpoint()
     sets = stored_sets(with_ids(docs, able), size).checkpoint()
-    copies = sets.groupBy("n", "code_a", "code_b").agg(F.min("id").alias("first"))
-    equal = (sets.select("id", "n", "code_a", "code_b").join(copies, ["n", "code_a", "code_b"])
-             .where("id != first").select("id", "first").checkpoint())
+    equal = links_to_first(sets).checkpoint()
     single = with_ids(sets, equal.select("id"), "left_anti")
     links = similar_links(single.select("id", "n", "shingles"), percent, cell_rows)
     return connected_components(links.union(equal)).select(

@@ -24,6 +24,7 @@ import bisect
 import itertools
 import json
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,24 +73,31 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return fields
 
 
-def openssh_size(data: bytes) -> int | None:
-    """How many bytes an OpenSSH key has that ``data`` starts with, by its length fields; None if it is no such key."""
+def openssh_size(read: Callable[[int, int], bytes]) -> int | None:
+    """How many bytes an OpenSSH key has, by its length fields; None if it is no such key.
+
+    ``read`` gives the bytes between two places, so that only the fields are decoded.
+    """
     def behind(at: int, n: int) -> int:
         for _ in range(n):
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            at += 4 + int.from_bytes(read(at, at + 4), "big")
         return at
 
+    if read(0, 15) != b"openssh-key-v1\0":
+        return None
     at = behind(15, 3)  # cipher, key derivation and its options
-    keys = int.from_bytes(data[at:at + 4], "big")
-    if not data.startswith(b"openssh-key-v1\0") or at + 4 > len(data) or not 0 < keys < 256:
+    count = read(at, at + 4)
+    keys = int.from_bytes(count, "big")
+    if len(count) < 4 or not 0 < keys < 256:
         return None
-    sealed = re.search(rb"(?:gcm|poly1305)@openssh\.com$", data[19:behind(15, 1)])
+    cipher_end = behind(15, 1)
+    sealed = re.search(rb"(?:gcm|poly1305)@openssh\.com$", read(max(19, cipher_end - 24), cipher_end))
     return behind(at + 4, keys + 1) + (16 if sealed else 0)  # public keys, the private part, and its seal
 
 
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in one of the usual encodings."""
-    if openssh_size(data):
+    if openssh_size(lambda a, b: data[a:b]):
         return True
     outer = der_fields(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
@@ -112,6 +120,14 @@ def decoded(letters: str) -> bytes:
     return base64.b64decode(letters + "=" * (-len(letters) % 4))
 
 
+def decoded_parts(letters: str, start: int) -> Callable[[int, int], bytes]:
+    """Reads bytes between two places of what the letters from ``start`` on encode."""
+    def read(a: int, b: int) -> bytes:
+        skipped = a // 3
+        return decoded(letters[start + 4 * skipped:start + 4 * -(-b // 3)])[a - 3 * skipped:b - 3 * skipped]
+    return read
+
+
 def der_size(data: bytes) -> int:
     """How many bytes the value has that ``data`` starts with."""
     more = data[1] & 0x7F if data[1] > 0x80 else 0
@@ -139,7 +155,7 @@ def base64_keys(text: str) -> list[tuple[int, int]]:
                     line = bisect.bisect_left(ends, end)
                     if line < len(ends) and ends[line] == end and is_private_key(decoded(letters[start:end])):
                         last = line
-                elif size := openssh_size(decoded(letters[start:])):
+                elif size := openssh_size(decoded_parts(letters, start)):
                     last = bisect.bisect_left(ends, start - (-4 * size // 3))
                     if last == len(ends):  # cut off: it goes on as long as its lines are full
                         full = lines[at][1] - lines[at][0]

@@ -210,3 +210,21 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
         docs = spark.createDataFrame(given, "doc_id long, text string")
         found = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
         assert sorted(found, key=str) == sorted(kept, key=str)
+
+
+def test_columns_may_have_any_name(spark):
+    names = "_row _id _draw _steps _source _copies _copy row_id number doc first unclear part".split()
+    docs = spark.createDataFrame([(i, "s", f"{i} " * 9, i, *names) for i in (1, 2, 2, 3)],
+                                 ", ".join(["doc_id long, source string, text string, n_chars long", *(f"{n} string" for n in names)]))
+    mixed = mixing.mix_sources(docs, epochs=3.0)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted({tuple(r) for r in docs.collect()})
+
+
+def test_long_texts_of_control_marks_and_key_headers_are_read_once():
+    turns = [("user", "\\" * 300_000 + "x"), ("assistant", "\\" * 300_001 + "### " + "\\" * 9)]  # made up for the test
+    formatted, places = chat.format_turns(turns)
+    assert chat.parse(formatted) == turns and len(places) == 2
+    header = base64.b64encode(b"openssh-key-v1\0" + b"\0" * 30).decode()  # no key follows: made up for the test
+    assert not [s for s in secret_scan.find_secrets("\n".join([header] * 20_000)) if s[0] == "key"]
