@@ -45,9 +45,9 @@ def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every group of near-duplicates."""
-    rows = with_row_ids(spark, docs)
-    surplus = ngram_join.ngram_components(rows, "row_id", "doc.text").where("id != component").select(F.col("id").alias("row_id"))
-    return rows.join(surplus, "row_id", "left_anti").select("doc.*")
+    rows = with_row_ids(spark, docs).withColumnRenamed("row_id", "id")
+    surplus = ngram_join.ngram_components(rows, "id", "doc.text").where("id != component").select("id").checkpoint()
+    return ngram_join.with_ids(rows, surplus, "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,11 +48,29 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Lists of up to so many ids (8 bytes each) are sent to every task; longer ones are joined by a shuffle.
 SENT_IDS = 1_000_000
+#: Bits in the bitmap of a longer list's hashed ids, which is sent instead (16 MB).
+MARKS = 1 << 27
 
 
 def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """``rows`` whose id is, or with ``left_anti`` is not, among the checkpointed ``ids``."""
-    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", how)
+    """``rows`` whose id is, or with ``left_anti`` is not, among the checkpointed ``ids``.
+
+    Rows can hold whole texts, so as few as possible are moved.  With a long list,
+    only those go through a shuffle whose hashed id is marked in a bitmap of the list.
+    """
+    if ids.count() <= SENT_IDS:
+        return rows.join(F.broadcast(ids), "id", how)
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    bucket, position = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = (ids.select(bucket.alias("bucket"), position.alias("position")).repartition("bucket")
+             .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    looked_up = (rows.join(F.broadcast(marks), bucket == F.col("bucket"), "left")
+                 .withColumn("marked", F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))))
+    likely = looked_up.where("marked").select(*rows.columns).join(ids, "id", how)
+    if how == "left_semi":
+        return likely
+    return looked_up.where("not marked").select(*rows.columns).unionByName(likely)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -228,3 +228,29 @@ def test_long_texts_of_control_marks_and_key_headers_are_read_once():
     assert chat.parse(formatted) == turns and len(places) == 2
     header = base64.b64encode(b"openssh-key-v1\0" + b"\0" * 30).decode()  # no key follows: made up for the test
     assert not [s for s in secret_scan.find_secrets("\n".join([header] * 20_000)) if s[0] == "key"]
+
+
+@pytest.mark.parametrize("sent_ids", [ngram_join.SENT_IDS, 0])
+def test_documents_stay_in_place_when_copies_are_dropped(spark, monkeypatch, sent_ids):
+    """However long the list of copies is, texts that are kept do not go through a shuffle."""
+    monkeypatch.setattr(ngram_join, "SENT_IDS", sent_ids)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if no list were small
+    try:
+        docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 300).alias("text"))
+        kept = corpus_pipeline.distinct_documents(spark, docs, "").select("doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted(map(tuple, kept)) == [(i, i // 100) for i in range(300)]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_long_lists_select_the_same_rows(spark, monkeypatch, how):
+    rows = spark.range(-500, 500).withColumn("text", F.col("id").cast("string"))
+    ids = spark.range(-900, 900, 7)
+    short = ngram_join.with_ids(rows, ids, how).collect()
+    monkeypatch.setattr(ngram_join, "SENT_IDS", 0)
+    for marks in (ngram_join.MARKS, 64):  # with few marks most rows look listed
+        monkeypatch.setattr(ngram_join, "MARKS", marks)
+        assert sorted(ngram_join.with_ids(rows, ids, how).collect()) == sorted(short)
