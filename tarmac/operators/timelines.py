return_trip_fares: find flights back with one shuffle

Symptom: return_trip_fares shuffled 679 MB for 1.8 million flights stored in about 0.03 GB, and took 4105 CPU seconds a GB.
Evidence: the plan had 9 exchanges; flights were merged by route and moment twice, by sorting, and results were joined back to the flights.
Fix: least_within cuts time into blocks as long as the search and deals each offer out to two of them, so every flight finds its way back in place and keeps its own columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2606 -> 952 s, shuffle 6.43 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.74 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 948 -> 503 MB; at 6 GB of input CPU 12679 -> 4428 s, shuffle 32.40 -> 14.49 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 4.42 GB, longest task 62 -> 44 s, peak JVM execution memory of a task 975 -> 738 MB; with hot keys, at 1 GB of input CPU 2464 -> 1064 s, shuffle 6.17 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 0.73 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 948 -> 503 MB.

@@ -3,11 +3,14 @@
 A key may hold a third of all rows.  Rows that agree in key and moment are merged
 first, with map-side combining.  What is left of a key is cut into spans of time:
 a window over one row per span carries the state from one span into the next, and
-the window over moments stays within a span.
+the window over moments stays within a span.  ``least_within`` needs no such state:
+its rows go straight to their key and block of time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,33 +65,37 @@ def most_at_once(periods: DataFrame, key: str, start: str, end: str, span_micros
         f"_key.{key}", "n_periods", F.col("_best.held").alias("peak"), F.col("_best._at").alias("peak_from"))
 
 
-def least_within(moments: DataFrame, offers: DataFrame, key: str, at: str, value: str, span: int, n_spans: int) -> DataFrame:
+def least_within(moments: DataFrame, offers: DataFrame, key: str, at: str, value: str, span: int, n_spans: int,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Each distinct (``key``, ``at``) of ``moments`` with the smallest ``value`` offered for the key from then until ``n_spans`` spans later.
 
     ``at`` is a whole number, and ``span`` is in its unit; both ends of the stretch
-    count.  The stretch ends in the span ``n_spans`` after the one it begins in, so
-    the smallest value is that of three parts: the rest of the first span, the whole
-    spans between, and the beginning of the last one.  No pairs are formed.  NULL
-    keys and moments match nothing and are left out; so are moments without an offer.
+    count.  NULL keys and moments match nothing and are left out; so are moments
+    without an offer.  With ``keep``, columns of ``moments``, every other row of
+    ``moments`` is returned with them, however often it occurs, and ``value`` is NULL
+    where nothing is offered.
+
+    Time is cut into blocks as long as the stretch, so a stretch covers the rest of
+    the block it begins in and the beginning of the next one.  Every offer is dealt
+    out to its own block and, moved back by one stretch, to the block before.  Then
+    each moment finds both parts beside it: nothing is joined and no pairs are formed.
     """
+    stretch = span * n_spans
     known = F.col(key).isNotNull() & F.col(at).isNotNull()
-    empty = F.lit(None).cast(offers.schema[value].dataType).alias(value)
-    begins = moments.where(known).select(key, at, empty, F.lit(True).alias("_begins"), F.lit(False).alias("_ends"))
-    ends = moments.where(known).select(key, (F.col(at) + span * n_spans).alias(at), empty, F.lit(False).alias("_begins"), F.lit(True).alias("_ends"))
-    offered = offers.where(known).select(key, at, value, F.lit(False).alias("_begins"), F.lit(False).alias("_ends"))
-    marks = (offered.unionByName(begins).unionByName(ends).groupBy(key, at)
-             .agg(F.min(value).alias(value), F.max("_begins").alias("_begins"), F.max("_ends").alias("_ends"))
-             .withColumn("_span", F.floor(F.col(at) / F.lit(span))))
-    one_span = Window.partitionBy(key, "_span").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    edges = marks.select(key, at, "_span", "_begins", "_ends", F.min(value).over(one_span.orderBy(at)).alias("_so_far"),
-                         F.min(value).over(one_span.orderBy(F.desc(at))).alias("_rest"))
-    between = Window.partitionBy(key).orderBy("_span").rangeBetween(1, n_spans - 1)
-    whole = marks.groupBy(key, "_span").agg(F.min(value).alias("_least")).select(key, "_span", F.min("_least").over(between).alias("_between"))
-    parts = F.array_compact(F.array(
-        F.when(F.col("_begins"), F.struct(F.col(at).alias("at"), F.least("_rest", "_between").alias("value"))),
-        F.when(F.col("_ends"), F.struct((F.col(at) - span * n_spans).alias("at"), F.col("_so_far").alias("value")))))
-    return (edges.join(whole, [key, "_span"]).select(key, F.explode(parts).alias("_part"))
-            .groupBy(key, F.col("_part.at").alias(at)).agg(F.min("_part.value").alias(value)).where(F.col(value).isNotNull()))
+    asked = moments.where(known).select(key, at, *keep, F.lit(True).alias("_asked"))
+    if not keep:
+        asked = asked.distinct()
+    nothing = F.lit(None).cast(offers.schema[value].dataType)
+    parts = F.array(F.struct(F.col(at).alias("at"), F.col(value).alias("rest"), nothing.alias("next")),
+                    F.struct((F.col(at) - stretch).alias("at"), nothing.alias("rest"), F.col(value).alias("next")))
+    offered = (offers.where(known & F.col(value).isNotNull()).select(key, F.explode(parts).alias("_part"))
+               .select(key, F.col("_part.at").alias(at), F.col("_part.rest").alias("_rest"), F.col("_part.next").alias("_next")))
+    marks = offered.unionByName(asked, allowMissingColumns=True).withColumn("_block", F.col(at) - F.pmod(at, F.lit(stretch)))
+    block = Window.partitionBy("_block", key)
+    found = (marks.withColumn("_rest", F.min("_rest").over(block.orderBy(F.desc(at)))).where("_asked or _next is not null")
+             .withColumn("_next", F.min("_next").over(block.orderBy(at))).where("_asked")
+             .select(key, at, *keep, F.least("_rest", "_next").alias(value)))
+    return found if keep else found.where(F.col(value).isNotNull())
 
 
 def clashes(periods: DataFrame, key: str, start: str, end: str, span_micros: int = DAY_MICROS) -> DataFrame:

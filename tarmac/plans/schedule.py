@@ -135,14 +135,12 @@ def return_trip_fares(spark: SparkSession, tables_dir: str, days: int = RETURN_D
         epoch_micros("departure_time").alias("leaves"), epoch_micros("arrival_time").alias("lands"))
     usable = F.expr("a is not null and b is not null and price is not null and coalesce(lands > leaves, false)")
     flown = flights.where(usable)
-    landings = flown.select(F.struct(F.col("b").alias("start"), F.col("a").alias("end")).alias("route"), F.col("lands").alias("at"))
+    landings = flown.select(F.struct(F.col("b").alias("start"), F.col("a").alias("end")).alias("route"), F.col("lands").alias("at"), "flight_id", "price")
     offers = flown.select(F.struct(F.col("a").alias("start"), F.col("b").alias("end")).alias("route"), F.col("leaves").alias("at"),
                           F.struct("price", "leaves", "flight_id").alias("back"))
-    found = timelines.least_within(landings, offers, "route", "at", "back", timelines.DAY_MICROS, days).select(
-        F.col("route.start").alias("b"), F.col("route.end").alias("a"), F.col("at").alias("lands"), "back")
+    found = timelines.least_within(landings, offers, "route", "at", "back", timelines.DAY_MICROS, days, keep=["flight_id", "price"])
     nothing = F.lit(None).cast(found.schema["back"].dataType).alias("back")
-    trips = (flown.join(found, ["a", "b", "lands"], "left").select("flight_id", "price", "back")
-             .unionByName(flights.where(~usable).select("flight_id", "price", nothing)))
+    trips = found.select("flight_id", "price", "back").unionByName(flights.where(~usable).select("flight_id", "price", nothing))
     return trips.select("flight_id", F.col("back.flight_id").alias("return_flight_id"), F.col("back.price").alias("return_price"),
                         (F.col("price") + F.col("back.price")).alias("total_price"))
 

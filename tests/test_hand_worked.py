@@ -35,6 +35,11 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def shuffles(df):
+    """How often the plan of a result that has not run yet moves rows between tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_second_cheapest_fare_counts_repeats(spark, store):
     tables = store(flights=[
         flight(1, price="5.00"), flight(2, " A", "B\t", price="5.00"), flight(3, price="7.00"), flight(4, price=None),
@@ -221,3 +226,14 @@ def test_retention_and_ratings(spark, store):
     first = lambda month: dt.date(2026, month, 1)
     assert rows(reports.passenger_retention(spark, tables)) == [(first(1), 0, 2, 1.0), (first(1), 2, 1, 0.5), (first(3), 0, 1, 1.0)]
     assert rows(reports.rating_by_term(spark, tables)) == [("x", 2, 3.5), ("été", 1, 5.0)]
+
+
+def test_flights_back_are_found_in_one_shuffle(spark, store):
+    out = flight(1, " A", "b", day(2), day(3), "10.00")
+    tables = store(flights=[
+        out, out, flight(2, "B", "a\t", day(3), day(4), "7.00"), flight(3, "b", "a", day(17), day(18), "5.00"),
+        flight(4, "b", "a", day(17, 1), day(18), "1.00"), flight(5, "b", "a", day(5), day(5), "1.00"), flight(6, "b", "a", day(5), day(6), None),
+        flight(7, None, "a", day(5), day(6)), flight(8, "b", "a", None, day(6)), flight(9, "b", "a", day(17), day(19), "5.00")])
+    found = schedule.return_trip_fares(spark, tables)
+    assert shuffles(found) == 1
+    assert rows(found) == [(1, 3, euros("5.00"), euros("15.00"))] * 2 + [(i, None, None, None) for i in range(2, 10)]

@@ -72,6 +72,16 @@ def test_least_within_looks_at_every_offer(spark, draw, n_spans):
     assert {(r.k, r.at): r.v for r in found} == want and len(found) == len(want)
 
 
+def test_least_within_keeps_every_row_that_is_asked_for(spark):
+    asked = [(1, "a", 0), (1, "a", 0), (2, "a", 0), (3, "a", 13), (4, "a", 14), (5, "b", 5), (6, None, 5), (7, "a", None), (None, "a", -14), (8, "a", -15)]
+    offers = [("a", 0, 5), ("a", 14, 4), ("a", 14, 4), ("a", 27, 3), ("a", 28, 2), (None, 5, 1), ("a", None, 1), ("b", 6, None)]
+    found = timelines.least_within(spark.createDataFrame(asked, "id int, k string, at long"), spark.createDataFrame(offers, "k string, at long, v int"),
+                                   "k", "at", "v", 7, 2, keep=["id"])
+    assert found.columns == ["k", "at", "id", "v"]
+    assert sorted(((r.id, r.v) for r in found.collect()), key=repr) == sorted(
+        [(1, 4), (1, 4), (2, 4), (3, 3), (4, 2), (5, None), (None, 5), (8, None)], key=repr)
+
+
 @pytest.mark.parametrize("span", [3 * HOUR, 10_000 * HOUR])
 def test_clashes_equal_a_comparison_of_all_pairs(spark, draw, span):
     rng, key, hours = draw
