@@ -112,19 +112,18 @@ def count_tokens_matching(col: str | Column, token_re: str) -> Column:
 
 
 def most_frequent_char(col: str | Column) -> Column:
-    """struct(ch, n): the commonest code point; the earliest first occurrence
-    wins a tie.  NULL for NULL or empty text.
+    """struct(n, place, ch): the commonest code point ``ch`` and its count ``n``; the
+    earliest first occurrence, told by ``place``, wins a tie.  NULL for NULL or empty text.
 
-    ``array_distinct`` keeps characters in order of first occurrence; each is
-    counted by how much the text shrinks when it is removed (a native string
-    scan), and a strict comparison keeps the earliest of equal counts.
+    Once the characters are sorted, equal ones stand side by side, so each run of
+    them is one character with its count and the text need not be searched for each.
     """
     c = _c(col)
-    chars = F.array_distinct(F.split(c, ""))
-    counts = F.transform(chars, lambda x: F.struct(
-        x.alias("ch"), (F.length(c) - F.length(F.replace(c, x, F.lit("")))).cast("int").alias("n")))
-    best = F.aggregate(counts, F.get(counts, 0), lambda acc, x: F.when(x["n"] > acc["n"], x).otherwise(acc))
-    return F.when(F.length(c) > 0, best)
+    in_order = F.array_join(F.sort_array(F.split(c, "")), "")
+    runs = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1*"), F.lit(0))
+    first = lambda run: F.substring(run, 1, 1)
+    return F.array_max(F.transform(runs, lambda run: F.struct(
+        F.length(run).alias("n"), (-F.instr(c, first(run))).alias("place"), first(run).alias("ch"))))
 
 
 def extreme_word(col: str | Column, longest: bool) -> Column:

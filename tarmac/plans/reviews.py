@@ -228,8 +228,7 @@ def commonest_char(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per non-empty review, its commonest code point; the earliest first
     occurrence wins a tie.  Computed inside each row, no shuffle."""
     r = _reviews(spark, tables_dir, spread=True).where(F.length("text") > 0)
-    best = tx.most_frequent_char("text")
-    return r.select("review_id", best["ch"].alias("ch"), best["n"].alias("n"))
+    return r.select("review_id", tx.most_frequent_char("text").alias("best")).select("review_id", "best.ch", "best.n")
 
 
 COMMONEST_CHAR_SQL = """

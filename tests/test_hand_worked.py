@@ -237,3 +237,12 @@ def test_flights_back_are_found_in_one_shuffle(spark, store):
     found = schedule.return_trip_fares(spark, tables)
     assert shuffles(found) == 1
     assert rows(found) == [(1, 3, euros("5.00"), euros("15.00"))] * 2 + [(i, None, None, None) for i in range(2, 10)]
+
+
+def test_commonest_character_splits_each_text_once(spark, store):
+    texts = ["b\n\na", "ba", "aAA a", "", None, "\U0001f600é\U0001f600é", " ", "e\u0301e\u0301", "$\\1$\\1.", "xyyx\u2028", "y" + "z" * 100_000]
+    tables = store(reviews=[(i, None, day(1), None, None, text) for i, text in enumerate(texts)] + [(0, None, day(1), None, None, texts[0])])
+    found = reviews.commonest_char(spark, tables)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(text") == 1
+    assert sorted(map(tuple, found.collect())) == [
+        (0, "\n", 2), (0, "\n", 2), (1, "b", 1), (2, "a", 2), (5, "\U0001f600", 2), (6, " ", 1), (7, "e", 2), (8, "$", 2), (9, "x", 2), (10, "z", 100_000)]
