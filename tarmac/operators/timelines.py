passenger_clashes: count clashes without joining flights back

Symptom: passenger_clashes shuffled 310 MB and read 432 MB from shuffles for 0.04 GB of bookings and flights, and took 782 CPU seconds a GB.
Evidence: the join of bookings and flights was worked out anew for each use of the flights' beginnings and ends, and two more joins brought the counts back; 11.1 million rows were read.
Fix: clashes sends each flight along with its beginning and its end, counts both in one window, and brings the two counts together by grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 938 -> 449 s, shuffle 3.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 3428 -> 1475 s, shuffle 19.63 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 2.24 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 892 -> 530 s, shuffle 3.00 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -1,7 +1,7 @@
 """Questions about order in time: what was known at a moment, how much ran at once, how early a place is reached.
 
-A key may hold a third of all rows.  Rows that agree in key and moment are merged
-first, with map-side combining.  What is left of a key is cut into spans of time:
+A key may hold a third of all rows.  Where only the moment counts, rows that agree in
+key and moment are merged first, with map-side combining.  A key is cut into spans of time:
 a window over one row per span carries the state from one span into the next, and
 the window over moments stays within a span.  ``least_within`` needs no such state:
 its rows go straight to their key and block of time.
@@ -105,22 +105,24 @@ def clashes(periods: DataFrame, key: str, start: str, end: str, span_micros: int
     or without any length are left out, and so are NULL keys.  Those that begin
     before a period ends, less those that have ended when it begins, are the period
     itself and what it clashes with: counting needs no pairs.
+
+    Each period is dealt out as its two ends, and each end carries the period along,
+    so both counts come together again by grouping; equal periods stay as many as
+    they were.
     """
     real = periods.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
-    begin = real.select(key, F.col(start).alias("_at"), F.lit(1).alias("_begun"), F.lit(0).alias("_ended"))
-    finish = real.select(key, F.col(end).alias("_at"), F.lit(0).alias("_begun"), F.lit(1).alias("_ended"))
-    events = (begin.unionByName(finish).groupBy(key, "_at").agg(F.sum("_begun").alias("_begun"), F.sum("_ended").alias("_ended"))
-              .withColumn("_span", _span("_at", span_micros)))
+    ends = F.array(F.struct(F.col(start).alias("_at"), F.lit(1).alias("_begins")), F.struct(F.col(end).alias("_at"), F.lit(0).alias("_begins")))
+    events = real.select("*", F.explode(ends).alias("_end")).select(*periods.columns, "_end.*").withColumn("_span", _span("_at", span_micros))
     earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy(key, "_span").agg(F.sum("_begun").alias("_b"), F.sum("_ended").alias("_e")).select(
+    carried = events.groupBy(key, "_span").agg(F.sum("_begins").alias("_b"), F.sum(1 - F.col("_begins")).alias("_e")).select(
         key, "_span", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_b", "_e")])
-    so_far = Window.partitionBy(key, "_span").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = events.select(key, "_at", "_span", (F.sum("_begun").over(so_far) - F.col("_begun")).alias("_begun"),
-                           F.sum("_ended").over(so_far).alias("_ended")).join(carried, [key, "_span"])
-    begun = counts.select(key, F.col("_at").alias(end), (F.col("_b") + F.col("_begun")).alias("_begun"))
-    ended = counts.select(key, F.col("_at").alias(start), (F.col("_e") + F.col("_ended")).alias("_ended"))
-    return (real.join(begun, [key, end]).join(ended, [key, start])
-            .withColumn("n_clashes", F.col("_begun") - F.col("_ended") - 1).where("n_clashes > 0").select(*periods.columns, "n_clashes"))
+    # Of what happens at one moment, periods end before others begin.
+    so_far = Window.partitionBy(key, "_span").orderBy("_at", "_begins").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = events.withColumn("_begun", F.sum("_begins").over(so_far)).withColumn("_ended", F.sum(1 - F.col("_begins")).over(so_far))
+    part = F.when(F.col("_begins") == 0, F.col("_b") + F.col("_begun")).otherwise(-F.col("_e") - F.col("_ended"))
+    return (counts.join(carried, [key, "_span"]).groupBy(*periods.columns).agg(F.sum(part).alias("_sum"), F.sum("_begins").alias("_copies"))
+            .withColumn("n_clashes", F.expr("_sum div _copies - 1")).where("n_clashes > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*periods.columns, "n_clashes"))
 
 
 def earliest_arrivals(links: DataFrame, start: str, ready: Column) -> DataFrame:

@@ -246,3 +246,19 @@ def test_commonest_character_splits_each_text_once(spark, store):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("split(text") == 1
     assert sorted(map(tuple, found.collect())) == [
         (0, "\n", 2), (0, "\n", 2), (1, "b", 1), (2, "a", 2), (5, "\U0001f600", 2), (6, " ", 1), (7, "e", 2), (8, "$", 2), (9, "x", 2), (10, "z", 100_000)]
+
+
+def test_passengers_with_clashing_flights(spark, store):
+    leg = lambda flight_id: (flight_id, None, None)
+    booked = lambda i, passenger, *legs: (i, passenger, day(1), None, [*legs], None, None)
+    tables = store(
+        flights=[
+            flight(1, leaves=day(2), arrives=day(9)), flight(2, leaves=day(4), arrives=day(4, 3)), flight(3, leaves=day(4, 3), arrives=day(4, 5)),
+            flight(4, leaves=day(9), arrives=day(10)), flight(5, leaves=day(3), arrives=day(3)), flight(6, leaves=None), flight(7, arrives=None),
+            flight(8, None, None, day(20), day(21)), flight(8, None, None, day(20), day(21))],
+        bookings=[
+            booked(1, 1, leg(1), leg(2), leg(2), None, leg(None)), booked(2, 1, leg(3), leg(4), leg(5), leg(6), leg(7), leg(99), leg(1)),
+            booked(3, 2, leg(2), leg(3)), booked(4, 3, leg(8)), booked(5, 4), (6, 1, day(1), None, None, None, None)])
+    found = bookings.passenger_clashes(spark, tables)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 4
+    assert rows(found) == [(1, 1, 2), (1, 2, 1), (1, 3, 1), (3, 8, 1), (3, 8, 1)]  # a flight stored twice clashes with itself
